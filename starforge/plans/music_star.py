@@ -232,22 +232,29 @@ def warehouse_tables(songs: DataFrame, log: DataFrame) -> dict[str, DataFrame]:
 #: Setting naming the JDBC URL to publish to; an in-process Derby database by default.
 JDBC_URL_SETTING = "starforge.jdbc.url"
 
-#: Column types and primary key of each published table.
-JDBC_DDL = {
-    "songs": ("song_id VARCHAR(256) NOT NULL, title VARCHAR(32672), artist_id VARCHAR(256), year INTEGER, "
-              "duration DECIMAL(9,5)", "song_id"),
-    "artists": ("artist_id VARCHAR(256) NOT NULL, name VARCHAR(32672), location VARCHAR(32672), "
-                "latitude DECIMAL(8,5), longitude DECIMAL(10,5)", "artist_id"),
-    "users": ("user_id BIGINT NOT NULL, first_name VARCHAR(32672), last_name VARCHAR(32672), "
-              "gender VARCHAR(32672), level VARCHAR(32672)", "user_id"),
-    "time": ("start_time TIMESTAMP NOT NULL, hour INTEGER, day INTEGER, week INTEGER, month INTEGER, "
-             "year INTEGER, weekday INTEGER", "start_time"),
-    "songplays": ("songplay_id BIGINT NOT NULL, start_time TIMESTAMP, user_id BIGINT, level VARCHAR(32672), "
-                  "song_id VARCHAR(256), artist_id VARCHAR(256), session_id BIGINT, location VARCHAR(32672), "
-                  "user_agent VARCHAR(32672)", "songplay_id"),
+#: Column types of each published table; the first column is its primary key.  Text that
+#: may be null is CLOB, the type Spark binds null strings as for this dialect.
+JDBC_COLUMNS = {
+    "songs": [("song_id", "VARCHAR(256) NOT NULL"), ("title", "CLOB"), ("artist_id", "CLOB"),
+              ("year", "INTEGER"), ("duration", "DECIMAL(9,5)")],
+    "artists": [("artist_id", "VARCHAR(256) NOT NULL"), ("name", "CLOB"), ("location", "CLOB"),
+                ("latitude", "DECIMAL(8,5)"), ("longitude", "DECIMAL(10,5)")],
+    "users": [("user_id", "BIGINT NOT NULL"), ("first_name", "CLOB"), ("last_name", "CLOB"),
+              ("gender", "CLOB"), ("level", "CLOB")],
+    "time": [("start_time", "TIMESTAMP NOT NULL"), ("hour", "INTEGER"), ("day", "INTEGER"), ("week", "INTEGER"),
+             ("month", "INTEGER"), ("year", "INTEGER"), ("weekday", "INTEGER")],
+    "songplays": [("songplay_id", "BIGINT NOT NULL"), ("start_time", "TIMESTAMP"), ("user_id", "BIGINT"),
+                  ("level", "CLOB"), ("song_id", "CLOB"), ("artist_id", "CLOB"),
+                  ("session_id", "BIGINT"), ("location", "CLOB"), ("user_agent", "CLOB")],
 }
 
 
+def jdbc_ddl(table: str, columns: list[tuple[str, str]]) -> str:
+    """CREATE TABLE text with quoted column names and the first column as primary key."""
+    cols = ", ".join(f'"{name}" {kind}' for name, kind in columns)
+    return f'CREATE TABLE {table} ({cols}, PRIMARY KEY ("{columns[0][0]}"))'
+
+
 def _jdbc_execute(spark: SparkSession, url: str, statement: str, probe: str) -> None:
     """Run one DDL statement on the database through the JDBC reader's session hook."""
     (spark.read.format("jdbc").option("url", url).option("query", probe)
@@ -258,9 +265,9 @@ def publish_jdbc(spark: SparkSession, store: TableStore, url: str, batch_size: i
                  probe: str = "SELECT 1 AS one FROM SYSIBM.SYSDUMMY1") -> DataFrame:
     """Create the five tables with primary keys on the database, insert in batches, count them back."""
     counts = []
-    for name, (columns, key) in JDBC_DDL.items():
+    for name, columns in JDBC_COLUMNS.items():
         table = f"star_{name}"
-        _jdbc_execute(spark, url, f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({key}))", probe)
+        _jdbc_execute(spark, url, jdbc_ddl(table, columns), probe)
         write_jdbc(store.read(name), url, table, mode="append", batch_size=batch_size)
         back = spark.read.format("jdbc").option("url", url).option(
             "query", f"SELECT COUNT(*) AS row_count FROM {table}").load()
