@@ -21,8 +21,12 @@ _ROW = "_row"
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], agg) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    # The remaining columns follow the ordering so that ties are broken by value.
-    packed = F.struct(F.struct(*order_cols).alias(_ORDER), F.struct(*others).alias(_ROW))
+    # Ties in the ordering are broken by the remaining values, ascending with
+    # nulls after values (a struct compares nulls first, hence the flags).
+    ties = []
+    for c in others:
+        ties += [F.col(c).isNull(), F.col(c)]
+    packed = F.struct(F.struct(*order_cols, *ties).alias(_ORDER), F.struct(*others).alias(_ROW))
     picked = df.groupBy(*keys).agg(agg(packed).alias("_pick"))
     return picked.select(*keys, *[F.col(f"_pick.{_ROW}.{c}").alias(c) for c in others])
 
