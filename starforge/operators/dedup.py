@@ -56,21 +56,29 @@ def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return target.unionByName(fresh.select(*target.columns))
 
 
+def _staged(target: DataFrame | None, batch: DataFrame, order: Sequence[str | Column]) -> tuple[DataFrame, list[str]]:
+    """Target rows (stage 0, no order) then batch rows (stage 1, ``order``), over the data columns."""
+    order_names = {o for o in order if isinstance(o, str)}
+    data = [c for c in batch.columns if c not in order_names]
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order] or [F.lit(0)]
+    rows = batch.select(*data, F.lit(1).alias("_stage"), F.struct(*order_cols).alias("_o"))
+    if target is not None:
+        filler = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in rows.schema["_o"].dataType.fields])
+        rows = target.select(*data, F.lit(0).alias("_stage"), filler.alias("_o")).unionByName(rows)
+    return rows, data
+
+
 def upsert_columns(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                    update: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Insert unseen keys; for a known key update only ``update`` columns.
 
     Columns in ``update`` take their value from the last row (target rows come
     before the batch, batch rows follow ``order``); all other columns keep
-    their first value.
+    their first value.  Ordering columns of the batch are not part of the result.
     """
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    rows = batch.select(*batch.columns, F.lit(1).alias("_stage"), F.struct(*order_cols).alias("_o"))
-    if target is not None:
-        filler = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name)
-                            for f in rows.schema["_o"].dataType.fields])
-        rows = target.select(*batch.columns, F.lit(0).alias("_stage"), filler.alias("_o")).unionByName(rows)
-    keep = [c for c in batch.columns if c not in keys and c not in update]
+    rows, data = _staged(target, batch, order)
+    keep = [c for c in data if c not in keys and c not in update]
     rank = F.struct(F.col("_stage"), F.col("_o"))
     aggs = []
     if keep:
@@ -81,16 +89,14 @@ def upsert_columns(target: DataFrame | None, batch: DataFrame, keys: Sequence[st
     cols = [F.col(k) for k in keys]
     cols += [F.col(f"_first.v.{c}").alias(c) for c in keep]
     cols += [F.col(f"_last.v.{c}").alias(c) for c in update]
-    return merged.select(*cols).select(*batch.columns)
+    return merged.select(*cols).select(*data)
 
 
 def upsert_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                 order: Sequence[str | Column]) -> DataFrame:
-    """Insert or replace by primary key; the last write wins (target rows are older)."""
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    rows = batch.select(*batch.columns, F.lit(1).alias("_stage"), F.struct(*order_cols).alias("_o"))
-    if target is not None:
-        filler = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name)
-                            for f in rows.schema["_o"].dataType.fields])
-        rows = target.select(*batch.columns, F.lit(0).alias("_stage"), filler.alias("_o")).unionByName(rows)
-    return last_by(rows, keys, ["_stage", "_o"]).select(*batch.columns)
+    """Insert or replace by primary key; the last write wins (target rows are older).
+
+    Ordering columns of the batch are not part of the result.
+    """
+    rows, data = _staged(target, batch, order)
+    return last_by(rows, keys, ["_stage", "_o"]).select(*data)

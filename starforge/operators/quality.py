@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starforge.operators.joins import missing_keys
 
@@ -25,10 +24,6 @@ OPERATORS = {
     "lt": lambda a, b: a < b,
 }
 
-REPORT_SCHEMA = StructType.fromDDL(
-    "check_name STRING, observed BIGINT, operator STRING, expected BIGINT, passed BOOLEAN")
-
-
 class QualityCheckError(RuntimeError):
     """Raised once, after every check has run, when any check failed."""
 

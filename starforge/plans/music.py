@@ -102,8 +102,9 @@ def dim_artists_distinct(songs: DataFrame) -> DataFrame:
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude")).distinct()
 
 
-_USER_COLUMNS = [F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-                 F.col("gender"), F.col("level")]
+def _user_columns() -> list[Column]:
+    return [F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
+            F.col("gender"), F.col("level")]
 
 
 def dim_users(log: DataFrame) -> DataFrame:
@@ -121,18 +122,18 @@ def dim_users(log: DataFrame) -> DataFrame:
 def dim_users_any(log: DataFrame) -> DataFrame:
     """Any one play row per user id (all four values from that row)."""
     plays = with_user_id(filter_plays(log)).where(F.col("user_id").isNotNull())
-    return plays.select("user_id", *_USER_COLUMNS).dropDuplicates(["user_id"])
+    return plays.select("user_id", *_user_columns()).dropDuplicates(["user_id"])
 
 
 def dim_users_distinct_events(log: DataFrame) -> DataFrame:
     """Distinct user rows over all events with a user id."""
     rows = with_user_id(log).where(F.col("user_id").isNotNull())
-    return rows.select("user_id", *_USER_COLUMNS).distinct()
+    return rows.select("user_id", *_user_columns()).distinct()
 
 
 def dim_users_distinct_plays(log: DataFrame) -> DataFrame:
     """Distinct user rows over plays, keeping rows without a user id."""
-    return with_user_id(filter_plays(log)).select("user_id", *_USER_COLUMNS).distinct()
+    return with_user_id(filter_plays(log)).select("user_id", *_user_columns()).distinct()
 
 
 def _time_rows(start_time: Column, weekday_origin: str | None) -> list[Column]:

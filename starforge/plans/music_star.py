@@ -147,11 +147,11 @@ def write_lake_table(spark: SparkSession, rows: DataFrame, path: str, partition_
 
 #: Tables of the lake and their partition columns.
 LAKE_LAYOUT = {
-    "songs": (["year", "artist_id"], schemas.SONGS),
-    "artists": ([], schemas.ARTISTS),
-    "users": ([], schemas.USERS),
-    "time": (["year", "month"], schemas.TIME_LAKE),
-    "songplays": (["year", "month"], schemas.SONGPLAYS_LAKE),
+    "songs": (["year", "artist_id"], "SONGS"),
+    "artists": ([], "ARTISTS"),
+    "users": ([], "USERS"),
+    "time": (["year", "month"], "TIME_LAKE"),
+    "songplays": (["year", "month"], "SONGPLAYS_LAKE"),
 }
 
 
@@ -165,8 +165,9 @@ def build_star_lake(spark: SparkSession, songs: DataFrame, log: DataFrame, root:
         "songplays": music.fact_songplays_lake(log, songs),
     }
     counts = []
-    for name, (parts, schema) in LAKE_LAYOUT.items():
-        back = write_lake_table(spark, rows[name], f"{root.rstrip('/')}/{name}", parts, schema)
+    for name, (parts, schema_name) in LAKE_LAYOUT.items():
+        back = write_lake_table(spark, rows[name], f"{root.rstrip('/')}/{name}", parts,
+                                schemas.schema(schema_name))
         counts.append(back.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]

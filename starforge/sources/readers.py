@@ -18,7 +18,7 @@ from starforge import schemas
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read raw input table ``name`` (one Parquet dataset) with its declared schema."""
-    schema = schemas.INPUTS[name]
+    schema = schemas.input_schema(name)
     return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 

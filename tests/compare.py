@@ -8,14 +8,14 @@ import math
 
 import duckdb
 
-from starforge.schemas import INPUTS
+from starforge.schemas import INPUT_NAMES
 
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every raw table registered as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUTS:
+    for name in INPUT_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con
 
