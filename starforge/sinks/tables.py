@@ -36,7 +36,7 @@ class TableStore:
         return f"{_quote(self.database)}.{_quote(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str) -> DataFrame:
         """The current version of table ``name``, with its declared schema."""
