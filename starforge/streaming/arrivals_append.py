@@ -11,7 +11,6 @@ its own day's partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.plans import arrivals as A
