@@ -11,6 +11,7 @@ from starforge import schemas
 from starforge.operators.quality import check_min_rows, orphan_report
 from starforge.plans import arrivals as A
 from starforge.session import output_root, prepare
+from starforge.sinks import TableStore
 from starforge.sources import convert_to_parquet, read_input
 
 
@@ -152,6 +153,9 @@ def arrivals_existence_checks(spark: SparkSession, source_dir: str, n: int = 0)
 def write_star(spark: SparkSession, star: ArrivalStar, root: str, with_airlines: bool = False) -> DataFrame:
     """Write the dimensions and partitioned facts, read every table back and check it.
 
+    Every table is published as a new version under ``root``, superseding
+    earlier output once it is complete.
+
     Returns ``table_name, row_count, passed``: a table passes when it is not
     empty and, for the facts, when every foreign key resolves in the read-back
     dimensions.
@@ -167,12 +171,13 @@ def write_star(spark: SparkSession, star: ArrivalStar, root: str, with_airlines:
     else:
         facts, fact_schema = star.facts, schemas.FACT_ARRIVALS
         parts = ["arr_year", "arr_month", "arr_day"]
-    for name, (df, _) in dims.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-    facts.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(f"{root}/fact_immigration")
+    store = TableStore(spark, root)
+    for name, (df, schema) in dims.items():
+        store.publish(name, df, schema=schema)
+    store.publish("fact_immigration", facts.select(*fact_schema.fieldNames()), partition_by=parts, schema=fact_schema)
 
-    back = {name: spark.read.schema(schema).parquet(f"{root}/{name}") for name, (_, schema) in dims.items()}
-    fact_back = spark.read.schema(fact_schema).parquet(f"{root}/fact_immigration").select(*fact_schema.fieldNames())
+    back = {name: store.read(name) for name in dims}
+    fact_back = store.read("fact_immigration").select(*fact_schema.fieldNames())
     keys = [("i94addr", back["dim_demographics"], "state_code"), ("i94port", back["dim_airports"], "local_code"),
             ("i94cit", back["dim_countries"], "code")]
     if with_airlines:

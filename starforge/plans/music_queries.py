@@ -90,7 +90,7 @@ def dim_time_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lake time table, written partitioned by year and month and read back."""
     from starforge.plans.music_star import write_lake_table
     rows = music.dim_time_lake(_log(spark, source_dir))
-    return write_lake_table(spark, rows, output_root(spark, "lake_time"), ["year", "month"], schemas.TIME_LAKE)
+    return write_lake_table(spark, rows, output_root(spark, "lake"), "time", ["year", "month"], schemas.TIME_LAKE)
 
 
 def fact_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def fact_songplays_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lake play facts, written partitioned by year and month and read back."""
     from starforge.plans.music_star import write_lake_table
     rows = music.fact_songplays_lake(_log(spark, source_dir), _songs(spark, source_dir))
-    return write_lake_table(spark, rows, output_root(spark, "lake_songplays"), ["year", "month"],
+    return write_lake_table(spark, rows, output_root(spark, "lake"), "songplays", ["year", "month"],
                             schemas.SONGPLAYS_LAKE)
 
 

@@ -134,15 +134,16 @@ def build_star_reload(spark: SparkSession, songs: DataFrame, log: DataFrame, roo
     return row_counts(store, STAR_TABLES)
 
 
-def write_lake_table(spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str],
-                     schema: StructType) -> DataFrame:
-    """Overwrite a lake table (partitioned when asked) and read it back with its declared schema."""
-    out = rows.select(*schema.fieldNames())
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = out.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def write_lake_table(spark: SparkSession, rows: DataFrame, root: str, name: str,
+                     partition_by: Sequence[str], schema: StructType) -> DataFrame:
+    """Publish lake table ``name`` under ``root`` and read it back with its declared schema.
+
+    Each write is a new version folder that becomes current once complete, so
+    earlier output is superseded without being deleted mid-read.
+    """
+    store = TableStore(spark, root)
+    store.publish(name, rows.select(*schema.fieldNames()), partition_by=partition_by, schema=schema)
+    return store.read(name).select(*schema.fieldNames())
 
 
 #: Tables of the lake and their partition columns.
@@ -156,7 +157,7 @@ LAKE_LAYOUT = {
 
 
 def build_star_lake(spark: SparkSession, songs: DataFrame, log: DataFrame, root: str) -> DataFrame:
-    """Write the five lake tables under ``root`` (overwriting) and count them after reading back."""
+    """Write the five lake tables under ``root`` (superseding earlier output) and count them read back."""
     rows = {
         "songs": music.dim_songs(songs),
         "artists": music.dim_artists(songs),
@@ -166,8 +167,7 @@ def build_star_lake(spark: SparkSession, songs: DataFrame, log: DataFrame, root:
     }
     counts = []
     for name, (parts, schema_name) in LAKE_LAYOUT.items():
-        back = write_lake_table(spark, rows[name], f"{root.rstrip('/')}/{name}", parts,
-                                schemas.schema(schema_name))
+        back = write_lake_table(spark, rows[name], root, name, parts, schemas.schema(schema_name))
         counts.append(back.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]

@@ -100,15 +100,15 @@ def stage_json_paths(spark: SparkSession, path: str, paths: Sequence[tuple[str,
 
 def convert_to_parquet(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
                        options: dict[str, str] | None = None,
-                       schema: StructType | None = None) -> DataFrame:
+                       schema: StructType | None = None, mode: str = "errorifexists") -> DataFrame:
     """Convert any installed Spark source format to Parquet and read it back.
 
-    Earlier output at ``target`` is overwritten.  The read-back uses the
-    source's schema, so names, types and values come back unchanged.
+    ``mode="overwrite"`` replaces earlier output at ``target``.  The read-back
+    uses the source's schema, so names, types and values come back unchanged.
     """
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(source)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode(mode).parquet(target)
     return spark.read.schema(df.schema).parquet(target)

@@ -81,10 +81,15 @@ def test_reload_checks_pass_on_test_tables(spark, sf0001, scratch):
 def test_lake_round_trip_keeps_types(spark, sf0001, scratch):
     songs, log = _inputs(spark, sf0001)
     counts = {r.table_name: r.row_count for r in music_star.build_star_lake(spark, songs, log, scratch).collect()}
-    back = spark.read.schema(schemas.SONGS).parquet(f"{scratch}/songs")
+    store = TableStore(spark, scratch)
+    back = store.read("songs")
     assert dict(back.dtypes)["year"] == "int" and back.count() == counts["songs"]
-    plays = spark.read.schema(schemas.SONGPLAYS_LAKE).parquet(f"{scratch}/songplays")
+    folder = store.location("songplays")
+    plays = spark.read.schema(schemas.SONGPLAYS_LAKE).parquet(folder)
     assert plays.select("songplay_id").distinct().count() == counts["songplays"]
+    assert {r.year for r in plays.select("year").distinct().collect()} <= {2024, 2025}
+    music_star.build_star_lake(spark, songs, log, scratch).collect()
+    assert store.location("songplays") != folder and store.read("songplays").count() == counts["songplays"]
 
 
 def test_history_extract_round_trip_with_awkward_text(spark, scratch):
@@ -202,7 +207,8 @@ def test_arrivals_star_written_and_checked(spark, sf0001, scratch):
     star = ArrivalStar.build(ArrivalInputs.read(spark, sf0001))
     report = {r.table_name: (r.row_count, r.passed) for r in write_star(spark, star, scratch).collect()}
     assert report["fact_immigration"] == (star.facts.count(), True)
-    back = spark.read.schema(schemas.FACT_ARRIVALS).parquet(f"{scratch}/fact_immigration")
+    back = TableStore(spark, scratch).read("fact_immigration")
+    assert dict(back.dtypes)["arr_month"] == "string"
     assert back.where(F.length("arr_month") != 2).count() == 0
 
 
