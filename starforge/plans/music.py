@@ -200,6 +200,12 @@ def fact_columns(start_time: Column, user_id: Column | None = None) -> list[Colu
             F.col("location"), F.col("userAgent").alias("user_agent")]
 
 
+def resolved_plays(log: DataFrame, songs_dim: DataFrame, artists_dim: DataFrame) -> DataFrame:
+    """The play facts' columns without ``songplay_id``, for reports that do not need the numbering."""
+    resolved = resolve_plays(play_events(log), song_candidates(songs_dim, artists_dim))
+    return resolved.select(*fact_columns(epoch_to_timestamp("ts")))
+
+
 def fact_songplays(log: DataFrame, songs_dim: DataFrame, artists_dim: DataFrame) -> DataFrame:
     """One fact per play event with at most one catalogue match, numbered from 1 in time order."""
     resolved = resolve_plays(play_events(log), song_candidates(songs_dim, artists_dim))

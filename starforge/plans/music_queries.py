@@ -152,19 +152,21 @@ def unmatched_play_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_songs_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     songs = _songs(spark, source_dir)
     songs_dim = music.dim_songs(songs)
-    facts = music.fact_songplays(_log(spark, source_dir), songs_dim, music.dim_artists(songs))
+    facts = music.resolved_plays(_log(spark, source_dir), songs_dim, music.dim_artists(songs))
     return listening.top_songs_by_day(facts, songs_dim)
 
 
 def artist_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     songs = _songs(spark, source_dir)
     artists_dim = music.dim_artists(songs)
-    facts = music.fact_songplays(_log(spark, source_dir), music.dim_songs(songs), artists_dim)
+    facts = music.resolved_plays(_log(spark, source_dir), music.dim_songs(songs), artists_dim)
     return listening.artist_listeners(facts, artists_dim)
 
 
 def plays_by_hour_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    return listening.plays_by_hour_level(fact_songplays(spark, source_dir))
+    songs = _songs(spark, source_dir)
+    facts = music.resolved_plays(_log(spark, source_dir), music.dim_songs(songs), music.dim_artists(songs))
+    return listening.plays_by_hour_level(facts)
 
 
 def approx_daily_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
