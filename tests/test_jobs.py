@@ -103,7 +103,7 @@ def test_history_extract_round_trip_with_awkward_text(spark, scratch):
                       song=t, status=200, ts=1000 + i, userAgent="ua", userId=" 9 ", source_file="f")
         rows.append(tuple(values[c] for c in cols))
     log = spark.createDataFrame(rows, schemas.LISTEN_LOG)
-    back = history.history_extract(spark, log, f"{scratch}/extract")
+    back = history.extract_history_csv(spark, log, f"{scratch}/extract")
     expected = history.history_rows(log).select(*history.HISTORY_COLUMNS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
     import glob
