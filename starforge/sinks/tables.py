@@ -80,6 +80,32 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {table}")
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str, values: Sequence[object]) -> str:
+        """Replace only the partitions ``column = v`` for ``v`` in ``values`` with the rows of ``df``.
+
+        ``df`` must hold the complete new content of exactly those partitions.
+        The rows are written to a new version folder; then each listed
+        partition is pointed at its new folder, one catalog change per
+        partition.  Partitions not listed keep their files and location, so a
+        batch costs the size of the partitions it touches, not of the table.
+        If a run stops between two repoints, some partitions already show the
+        new content and the rest the old; merging the same batch again then
+        yields the same final state.
+        """
+        version = f"{self.root}/{name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(version)
+        table = self.qualified(name)
+        if not self.exists(name):
+            self._point(name, version, df.schema, [column])
+            return version
+        for v in values:
+            spec = f"PARTITION ({_quote(column)} = '{v}')"
+            folder = f"{version}/{column}={v}"
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}'")
+        self.spark.sql(f"REFRESH TABLE {table}")
+        return version
+
     def drop(self, name: str) -> None:
         """Forget the catalog entry (files stay where they are)."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")

@@ -1,5 +1,8 @@
 """Incremental refresh of plays, users and time as listening-log files arrive.
 
+Plays and time are partitioned by day, and a batch rewrites only the days it
+touches; users, one row per user, are merged whole.
+
 Every merge is commutative and idempotent: an event keeps the row from its
 smallest source file, a user keeps the names of the earliest play and the
 level of the latest one (both orders are stored), and time rows are inserted
@@ -17,34 +20,41 @@ from starforge.functions import epoch_to_timestamp, whole_number
 from starforge.plans import music
 from starforge.sinks import TableStore
 
+#: Day partition of the plays and time tables.
+DATE_COLUMN = "play_date"
+
 PLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
                 "item_in_session", "location", "user_agent"]
 
 
 def _batch_plays(batch: DataFrame, candidates: DataFrame) -> DataFrame:
     resolved = music.resolve_plays(music.play_events(batch), candidates)
+    start = epoch_to_timestamp("ts")
     return resolved.select(
-        epoch_to_timestamp("ts").alias("start_time"), whole_number("userId").alias("user_id"), "level",
+        start.alias("start_time"), whole_number("userId").alias("user_id"), "level",
         "song_id", "artist_id", F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"), "location", F.col("userAgent").alias("user_agent"),
-        "source_file")
+        "source_file", F.to_date(start).alias(DATE_COLUMN))
+
 
+def merge_plays(existing: DataFrame | None, fresh: DataFrame, offset: int) -> DataFrame:
+    """Merge plays by event identity; the smallest source file wins and stored ids are kept.
 
-def merge_plays(existing: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Merge plays by event identity; the smallest source file wins and stored ids are kept."""
-    key = ["start_time", "session_id", "item_in_session"]
+    ``existing`` holds the stored rows of the partitions ``fresh`` touches;
+    new events are numbered above ``offset``.
+    """
+    key = ["start_time", "session_id", "item_in_session", DATE_COLUMN]
     values = [c for c in fresh.columns if c not in key and c != "source_file"]
     rows = fresh.withColumn("songplay_id", F.lit(None).cast("bigint"))
-    offset = F.lit(0)
     if existing is not None:
-        rows = existing.unionByName(rows)
-        offset = existing.agg(F.coalesce(F.max("songplay_id"), F.lit(0)).alias("m")).first()["m"]
-        offset = F.lit(offset)
+        rows = existing.select(*rows.columns).unionByName(rows)
     merged = rows.groupBy(*key).agg(F.min(F.struct("source_file", *values)).alias("r"),
                                     F.max("songplay_id").alias("songplay_id"))
-    fresh_id = F.monotonically_increasing_id() + offset + F.lit(1)
-    return merged.select(F.coalesce(F.col("songplay_id"), fresh_id).alias("songplay_id"), *key,
-                         *[F.col(f"r.{c}").alias(c) for c in values], F.col("r.source_file").alias("source_file"))
+    fresh_id = F.monotonically_increasing_id() + F.lit(offset + 1)
+    return merged.select(F.coalesce(F.col("songplay_id"), fresh_id).alias("songplay_id"),
+                         *[c for c in key if c != DATE_COLUMN],
+                         *[F.col(f"r.{c}").alias(c) for c in values], F.col("r.source_file").alias("source_file"),
+                         DATE_COLUMN)
 
 
 def merge_users(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -65,22 +75,57 @@ def merge_users(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def merge_time(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Insert the calendar rows of play times not yet present."""
-    fresh = music.dim_time(batch)
+    """Calendar rows of the touched days: stored rows plus play times not yet present."""
+    fresh = music.dim_time(batch).withColumn(DATE_COLUMN, F.to_date("start_time"))
     if existing is None:
         return fresh
+    existing = existing.select(*fresh.columns)
     return existing.unionByName(fresh.join(existing.select("start_time"), "start_time", "left_anti"))
 
 
+def _touched(table: DataFrame | None, days: list) -> DataFrame | None:
+    return None if table is None else table.where(F.col(DATE_COLUMN).isin(days))
+
+
 def merge_batch(store: TableStore, batch: DataFrame, candidates: DataFrame) -> None:
-    """Merge one batch of raw log rows into the plays, users and time tables."""
-    store.publish("plays", merge_plays(store.read_if_exists("plays"), _batch_plays(batch, candidates)))
+    """Merge one batch of raw log rows into the plays, users and time tables.
+
+    Only the days the batch's plays fall on are read and rewritten in the
+    plays and time tables; the users table (one row per user) is merged whole.
+    The day list of a batch is the only thing collected to the driver.
+    """
+    # The resolved batch feeds the day list and the merge; it is cached for the
+    # batch only (a lost block is recomputed from the batch's files).
+    fresh = _batch_plays(batch, candidates).persist()
+    try:
+        days = sorted(r[0] for r in fresh.select(DATE_COLUMN).distinct().collect())
+        if days:
+            _merge_days(store, batch, fresh, days)
+    finally:
+        fresh.unpersist()
+
+
+def _merge_days(store: TableStore, batch: DataFrame, fresh: DataFrame, days: list) -> None:
+    stored = _touched(store.read_if_exists("plays"), days)
+    # Largest id handed out so far: the recorded maximum, and the touched days'
+    # stored ids in case a previous attempt of this batch stopped before
+    # recording it.
+    recorded = store.read_if_exists("plays_max_id")
+    offset = recorded.first()["max_id"] if recorded is not None else 0
+    if stored is not None:
+        offset = max(offset, stored.agg(F.max("songplay_id")).first()[0] or 0)
+    store.replace_partitions("plays", merge_plays(stored, fresh, offset), DATE_COLUMN, days)
+    # Ids are assigned while writing, so the new maximum is read from what was written.
+    top = _touched(store.read("plays"), days).agg(F.max("songplay_id")).first()[0] or 0
+    spark = batch.sparkSession
+    store.publish("plays_max_id", spark.range(1).select(F.lit(max(offset, top)).cast("bigint").alias("max_id")))
     store.publish("users", merge_users(store.read_if_exists("users"), batch))
-    store.publish("time", merge_time(store.read_if_exists("time"), batch), schema=schemas.TIME)
+    store.replace_partitions("time", merge_time(_touched(store.read_if_exists("time"), days), batch),
+                             DATE_COLUMN, days)
 
 
 def run_refresh(spark: SparkSession, landing: str, songs: DataFrame, root: str,
-                max_files_per_trigger: int = 8) -> TableStore:
+                max_files_per_trigger: int = 32) -> TableStore:
     """Process every log file in ``landing`` not yet loaded, then stop.
 
     Progress lives in ``root``'s stream checkpoint, so calling this again
@@ -104,3 +149,7 @@ def final_plays(store: TableStore) -> DataFrame:
 
 def final_users(store: TableStore) -> DataFrame:
     return store.read("users").select("user_id", "first_name", "last_name", "gender", "level")
+
+
+def final_time(store: TableStore) -> DataFrame:
+    return store.read("time").select(*schemas.TIME.fieldNames())
