@@ -11,6 +11,7 @@ its own day's partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.plans import arrivals as A
@@ -20,21 +21,32 @@ DAY_PARTITIONS = ["arr_year", "arr_month", "arr_day"]
 
 def _append_batch(spark: SparkSession, batch: DataFrame, dims: tuple[DataFrame, DataFrame, DataFrame],
                   path: str) -> None:
-    facts = A.fact_arrivals(A.clean_arrivals(batch), *dims).distinct()
-    stored = spark.read.schema(schemas.FACT_ARRIVALS).parquet(path)
-    # Only stored partitions of the batch's days take part in the comparison.
-    days = facts.select(*DAY_PARTITIONS).distinct()
-    day_cond = None
-    for c in DAY_PARTITIONS:
-        term = stored[c].eqNullSafe(days[c])
-        day_cond = term if day_cond is None else day_cond & term
-    same_days = stored.join(days, day_cond, "left_semi")
-    cond = None
-    for c in schemas.FACT_ARRIVALS.fieldNames():
-        term = facts[c].eqNullSafe(same_days[c])
-        cond = term if cond is None else cond & term
-    fresh = facts.join(same_days, cond, "left_anti")
-    fresh.select(*schemas.FACT_ARRIVALS.fieldNames()).write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(path)
+    # The batch's distinct fact rows feed both the day list and the append,
+    # so they are cached for this batch only.
+    facts = A.fact_arrivals(A.clean_arrivals(batch), *dims).distinct().persist()
+    try:
+        days = facts.select(*DAY_PARTITIONS).distinct().collect()
+        if not days:
+            return
+        # Only the stored partitions of the batch's days are compared: the
+        # predicate is on partition columns alone, so the scan is pruned.
+        in_days = None
+        for day in days:
+            term = None
+            for c in DAY_PARTITIONS:
+                eq = F.col(c).eqNullSafe(F.lit(day[c]))
+                term = eq if term is None else term & eq
+            in_days = term if in_days is None else in_days | term
+        same_days = spark.read.schema(schemas.FACT_ARRIVALS).parquet(path).where(in_days)
+        cond = None
+        for c in schemas.FACT_ARRIVALS.fieldNames():
+            term = facts[c].eqNullSafe(same_days[c])
+            cond = term if cond is None else cond & term
+        fresh = facts.join(same_days, cond, "left_anti")
+        (fresh.select(*schemas.FACT_ARRIVALS.fieldNames()).write.mode("append").partitionBy(*DAY_PARTITIONS)
+         .parquet(path))
+    finally:
+        facts.unpersist()
 
 
 def run_arrivals_append(spark: SparkSession, landing: str, dims: tuple[DataFrame, DataFrame, DataFrame],
