@@ -9,6 +9,7 @@ that are still scanning them.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
 import uuid
@@ -18,6 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def database_name(prefix: str, root: str) -> str:
+    """A catalog database name unique to the folder ``root``: readable tail plus a hash of the full path."""
+    tail = re.sub(r"[^0-9a-zA-Z]", "_", root.rstrip("/").rsplit("/", 1)[-1])[:40]
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return f"{prefix}_{tail}_{digest}"
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -28,7 +36,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or "sf_" + re.sub(r"[^0-9a-zA-Z]", "_", self.root.rsplit("/", 1)[-1])
+        self.database = database or database_name("sf", self.root)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} "
                   f"LOCATION '{self.root}/_catalog'")
 

@@ -116,7 +116,7 @@ def test_keyed_tables_last_write_wins_and_prune(spark, sf0001, scratch):
     rows = history.history_rows(log).toPandas()
     assert counts["session_history"] == len(rows.drop_duplicates(["sessionId", "itemInSession"]))
     assert counts["song_history"] == len(rows.dropna(subset=["userId"]).drop_duplicates(["song", "userId"]))
-    database = "history_" + scratch.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    database = history.history_database(scratch)
     spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     sid = int(rows.sessionId.iloc[0])
     plan = spark.table(f"{database}.session_history").where(F.col("session_id") == sid)._jdf.queryExecution() \
