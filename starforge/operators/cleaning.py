@@ -89,3 +89,28 @@ def replace_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> Da
     if lookup is None:
         return df
     return df.withColumn(column, lookup.otherwise(expr))
+
+
+def count_rows(df: DataFrame, predicate: Column | str | None = None) -> DataFrame:
+    """One row: the number of rows, or of rows meeting ``predicate``."""
+    if predicate is None:
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    cond = F.expr(predicate) if isinstance(predicate, str) else predicate
+    return df.agg(F.count_if(cond).cast("bigint").alias("row_count"))
+
+
+def preview_rows(df: DataFrame, order: Sequence[str | Column], n: int = 10) -> tuple[int, list]:
+    """The row count and the first ``n`` rows in ``order``; only those ``n`` rows reach the driver.
+
+    The limit after the sort lets Spark keep the top ``n`` of each partition
+    before anything is gathered.
+    """
+    return df.count(), df.orderBy(*order).limit(n).collect()
+
+
+def union_files(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate inputs by column name, keeping duplicates; a column missing from one input is null there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

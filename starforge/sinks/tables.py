@@ -114,6 +114,24 @@ class TableStore:
         self.spark.sql(f"REFRESH TABLE {table}")
         return version
 
+    def reset(self, tables: dict[str, StructType]) -> None:
+        """Make each named table current and empty with its declared schema (idempotent)."""
+        for name, schema in tables.items():
+            self.publish(name, self.spark.createDataFrame([], schema))
+
+    def append(self, name: str, df: DataFrame) -> str:
+        """Append ``df`` to table ``name`` by column position, cast to the table's types.
+
+        The appended table is written as a new version, so a failed append
+        leaves the table as it was.
+        """
+        current = self.read(name)
+        fields = current.schema.fields
+        if len(df.columns) != len(fields):
+            raise ValueError(f"{name} has {len(fields)} columns, the rows have {len(df.columns)}")
+        cast = df.select(*[df[c].try_cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields)])
+        return self.publish(name, current.unionByName(cast))
+
     def drop(self, name: str) -> None:
         """Forget the catalog entry (files stay where they are)."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")

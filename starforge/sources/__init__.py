@@ -9,6 +9,7 @@ from starforge.sources.readers import (
     scan_json,
     scan_json_nested,
     scan_json_recursive,
+    stage_json_auto,
     stage_json_paths,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "scan_json",
     "scan_json_nested",
     "scan_json_recursive",
+    "stage_json_auto",
     "stage_json_paths",
 ]

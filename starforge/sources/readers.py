@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starforge import schemas
 
@@ -86,6 +86,18 @@ def scan_csv_headerless(spark: SparkSession, path: str, schema: StructType,
             .option("nullValue", null_value).csv(path))
 
 
+def stage_json_auto(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Load JSON into a typed table by matching keys to column names.
+
+    Every column is first read as text under its exact (case-sensitive) name,
+    so a quoted number such as ``"39"`` is not lost, then cast to the table's
+    type; a value that does not fit becomes null.
+    """
+    text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    raw = spark.read.schema(text).json(path)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def stage_json_paths(spark: SparkSession, path: str, paths: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Read JSON lines taking one JSONPath per output column.
 

@@ -166,3 +166,13 @@ def test_sample_correlation_constant_and_single(spark):
                                "g int, x double, y double")
     got = {r.g: r.c for r in df.groupBy("g").agg(sample_correlation("x", "y").alias("c")).collect()}
     assert got[1] is None and got[2] is None and abs(got[3] - 1.0) < 1e-12
+
+
+def test_count_preview_and_union(spark):
+    from starforge.operators.cleaning import count_rows, preview_rows, union_files
+    a = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(3,)], "k int")
+    assert count_rows(a).first()[0] == 3 and count_rows(a, "k = 2").first()[0] == 2
+    total, first = preview_rows(a, ["k"], 2)
+    assert total == 3 and [r.k for r in first] == [1, 2]
+    assert sorted(tuple(r) for r in union_files([a, b]).collect()) == [(1, "x"), (2, "y"), (2, "y"), (3, None)]

@@ -101,3 +101,21 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
     assert sorted(r.x for r in store.read("t").collect()) == [1, 2]
     store.publish("t", spark.createDataFrame([(5,)], "x int"))
     assert [r.x for r in store.read("t").collect()] == [5]
+
+
+def test_stage_json_auto_matches_names_and_casts(spark, scratch):
+    from starforge.sources import stage_json_auto
+    _write(f"{scratch}/auto.json", json.dumps({"userId": "39", "UserId": "x", "length": "12.5", "ts": "oops"}))
+    schema = StructType.fromDDL("userId BIGINT, length DOUBLE, ts BIGINT, missing STRING")
+    assert [tuple(r) for r in stage_json_auto(spark, f"{scratch}/auto.json", schema).collect()] == [(39, 12.5, None, None)]
+
+
+def test_table_reset_and_positional_append(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.reset({"t": StructType.fromDDL("id BIGINT, name STRING")})
+    store.reset({"t": StructType.fromDDL("id BIGINT, name STRING")})
+    assert store.read("t").count() == 0
+    store.append("t", spark.createDataFrame([("7", "a"), ("x", "b")], "a string, b string"))
+    assert {tuple(r) for r in store.read("t").collect()} == {(None, "b"), (7, "a")}
+    with pytest.raises(ValueError):
+        store.append("t", spark.createDataFrame([(1,)], "a int"))
