@@ -72,6 +72,21 @@ def user_level_history(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
         F.col("events").cast("bigint").alias("events"))
 
 
+def level_changes_by_day(log: DataFrame) -> DataFrame:
+    """Subscription changes per UTC day: from which level to which, how many times and by how many users.
+
+    A change is the start of every level run but a user's first, at the run's
+    first event; runs come from :func:`user_level_history`, so repeated
+    deliveries of an event count once.
+    """
+    runs = user_level_history(log)
+    w = Window.partitionBy("user_id").orderBy("valid_from", "level")
+    changes = runs.withColumn("from_level", F.lag("level").over(w)).where(F.col("from_level").isNotNull())
+    return changes.groupBy(F.to_date("valid_from").alias("day"), "from_level",
+                           F.col("level").alias("to_level")).agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("user_id").alias("users"))
+
+
 def unmatched_play_report(log: DataFrame, songs_dim: DataFrame, artists_dim: DataFrame) -> DataFrame:
     """Unresolved plays per (song, artist), and whether title and artist exist in the catalogue."""
     candidates = song_candidates(songs_dim, artists_dim)

@@ -143,6 +143,11 @@ def user_level_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.user_level_history(_log(spark, source_dir))
 
 
+def level_changes_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Free-to-paid and paid-to-free changes per day, with the number of users changing."""
+    return listening.level_changes_by_day(_log(spark, source_dir))
+
+
 def unmatched_play_report(spark: SparkSession, source_dir: str) -> DataFrame:
     songs = _songs(spark, source_dir)
     return listening.unmatched_play_report(_log(spark, source_dir), music.dim_songs(songs),
