@@ -118,7 +118,7 @@ def songplay_orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact foreign-key values that no dimension row carries (null counts as missing)."""
     songs, log = _songs(spark, source_dir), _log(spark, source_dir)
     songs_dim, artists_dim = music.dim_songs(songs), music.dim_artists(songs)
-    facts = music.fact_songplays(log, songs_dim, artists_dim)
+    facts = music.resolved_plays(log, songs_dim, artists_dim)
     return orphan_report(facts, [
         ("user_id", music.dim_users(log), "user_id"),
         ("song_id", songs_dim, "song_id"),
