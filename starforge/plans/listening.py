@@ -11,6 +11,8 @@ from starforge.operators.cleaning import filter_plays
 from starforge.operators.components import connected_components
 from starforge.plans.music import EVENT_KEY, distinct_events, play_events, resolve_plays, song_candidates
 
+#: Decimal type used to add up lengths exactly.
+EXACT_SUM = "decimal(38,10)"
 #: Relative standard deviation of the distinct-count sketches (well inside 5%).
 DISTINCT_RSD = 0.01
 #: Accuracy parameter of the quantile sketches (rank error about 1/accuracy).
@@ -34,7 +36,9 @@ def session_summary(log: DataFrame) -> DataFrame:
         epoch_to_timestamp(F.max("ts")).alias("last_event"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(play).alias("plays"),
-        F.coalesce(F.sum(F.when(play, F.col("length"))), F.lit(0.0)).alias("listened_seconds"),
+        # Summed exactly as decimals, so the total does not depend on the order rows are added in.
+        F.coalesce(F.sum(F.when(play, F.col("length").cast(EXACT_SUM))).cast("double"),
+                   F.lit(0.0)).alias("listened_seconds"),
         F.count_distinct(F.when(play, F.struct("song", "artist"))).alias("distinct_songs"),
     )
 
