@@ -20,6 +20,8 @@ from starforge.sinks import TableStore, write_jdbc
 from starforge.sources import read_input
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
+#: Stored play rows of the first-wins build: the fact columns plus the event key.
+SONGPLAY_ROWS = "songplay_rows"
 
 
 def row_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
@@ -68,20 +70,22 @@ def build_star_upsert(spark: SparkSession, songs: DataFrame, log: DataFrame, roo
     users = upsert_columns(store.read_if_exists("users"), music.dim_users(log), ["user_id"], ["level"], [])
     store.publish("users", users, schema=schemas.USERS)
 
+    # Plays are stored once with their event key, so the rows and the keys that
+    # decide what is new are replaced together; ``songplays`` is a view of the
+    # fact columns.
     events = music.play_events(log)
-    seen = store.read_if_exists("songplay_events")
+    stored = store.read_if_exists(SONGPLAY_ROWS)
     offset = 0
-    if seen is not None:
-        events = events.join(seen.select(*music.EVENT_KEY), music.EVENT_KEY, "left_anti")
-        offset = seen.agg(F.max("songplay_id")).first()[0] or 0
+    if stored is not None:
+        events = events.join(stored.select(*music.EVENT_KEY), music.EVENT_KEY, "left_anti")
+        offset = stored.agg(F.max("songplay_id")).first()[0] or 0
     resolved = music.resolve_plays(events, music.song_candidates(store.read("songs"), store.read("artists")))
     numbered = sequential_ids(resolved, music.EVENT_KEY, name="songplay_id", start=offset + 1)
-    fresh = numbered.select("songplay_id", *music.fact_columns(epoch_to_timestamp("ts")))
-    old = store.read_if_exists("songplays")
-    plays = fresh if old is None else old.unionByName(fresh)
-    keys = numbered.select("songplay_id", *music.EVENT_KEY)
-    store.publish("songplays", plays, schema=schemas.SONGPLAYS)
-    store.publish("songplay_events", keys if seen is None else seen.unionByName(keys))
+    types = {f.name: f.dataType for f in schemas.SONGPLAYS.fields}
+    facts = numbered.select("songplay_id", *music.fact_columns(epoch_to_timestamp("ts")), *music.EVENT_KEY)
+    fresh = facts.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in facts.columns])
+    store.publish(SONGPLAY_ROWS, fresh if stored is None else stored.unionByName(fresh))
+    store.define_view("songplays", SONGPLAY_ROWS, schemas.SONGPLAYS.fieldNames())
     return row_counts(store, STAR_TABLES)
 
 

@@ -114,6 +114,11 @@ class TableStore:
         self.spark.sql(f"REFRESH TABLE {table}")
         return version
 
+    def define_view(self, name: str, source: str, columns: Sequence[str]) -> None:
+        """Expose ``columns`` of table ``source`` as view ``name`` (always its current version)."""
+        cols = ", ".join(_quote(c) for c in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {cols} FROM {self.qualified(source)}")
+
     def reset(self, tables: dict[str, StructType]) -> None:
         """Make each named table current and empty with its declared schema (idempotent)."""
         for name, schema in tables.items():
