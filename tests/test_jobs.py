@@ -116,12 +116,11 @@ def test_keyed_tables_last_write_wins_and_prune(spark, sf0001, scratch):
     rows = history.history_rows(log).toPandas()
     assert counts["session_history"] == len(rows.drop_duplicates(["sessionId", "itemInSession"]))
     assert counts["song_history"] == len(rows.dropna(subset=["userId"]).drop_duplicates(["song", "userId"]))
-    database = history.history_database(scratch)
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    sid = int(rows.sessionId.iloc[0])
-    plan = spark.table(f"{database}.session_history").where(F.col("session_id") == sid)._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "SelectedBucketsCount: 1 out of 4" in plan
+    p = history.default_parameters(log)
+    found = history.lookup_by_key(spark, scratch, "user_history", user_id=p["user_id"], session_id=p["session_id"])
+    assert "SelectedBucketsCount: 1 out of 4" in found._jdf.queryExecution().executedPlan().toString()
+    direct = history.user_session(log, p["user_id"], p["session_id"])
+    assert [tuple(r)[2:] for r in found.collect()] == [tuple(r) for r in direct.collect()]
 
 
 def _brute_last(rows: pd.DataFrame, keys, order):
