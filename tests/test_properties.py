@@ -32,3 +32,52 @@ def test_music_builders_ignore_partitioning(spark, odd, name):
 def test_demographics_ignore_partitioning(spark, odd):
     raw = read_input(spark, odd, "city_demographics")
     assert _rows(arrivals.dim_demographics(raw.repartition(1))) == _rows(arrivals.dim_demographics(raw.repartition(9)))
+
+
+def _log_rows(spark, events):
+    from starforge import schemas
+    cols = schemas.LISTEN_LOG.fieldNames()
+    rows = []
+    for ts, session, item, user, level, source in events:
+        values = dict(artist=None, auth="Logged In", firstName="F", gender="F", itemInSession=item, lastName="L",
+                      length=None, level=level, location=None, method="GET", page="Home", registration=None,
+                      sessionId=session, song=None, status=200, ts=ts, userAgent=None, userId=user,
+                      source_file=source)
+        rows.append(tuple(values[c] for c in cols))
+    return spark.createDataFrame(rows, schemas.LISTEN_LOG)
+
+
+def _utc(ms: int):
+    import datetime as dt
+    return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_level_runs_across_chunk_boundaries_match_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    hour = 3_600_000
+    # Made-up events: one very active user over 30 hours, level flips at random
+    # points including exactly on hour boundaries, plus a few repeated deliveries.
+    events, level, ts = [], "free", 1_700_000_000_000 - 1_700_000_000_000 % hour
+    for i in range(600):
+        ts += rnd.choice([hour // 10, hour // 7, hour - (ts % hour)])
+        if rnd.random() < 0.08:
+            level = "paid" if level == "free" else "free"
+        events.append((ts, 1, i, "42", level, f"f{ts // (24 * hour)}"))
+    events += [e[:5] + ("z_replay",) for e in events[::50]]
+    events += [(ts + 1, 9, 0, "7", "paid", "f0")]
+    got = {(r.user_id, r.valid_from): (r.level, r.valid_to, r.events)
+           for r in listening.user_level_history(_log_rows(spark, events)).collect()}
+    expected = {}
+    for uid in ("42", "7"):
+        seq = sorted({(e[0], e[1], e[2]): e[4] for e in events if e[3] == uid}.items())
+        runs = []
+        for (t, _, _), lvl in seq:
+            if runs and runs[-1][0] == lvl:
+                runs[-1][2] += 1
+            else:
+                runs.append([lvl, t, 1])
+        for k, (lvl, start, n) in enumerate(runs):
+            end = runs[k + 1][1] if k + 1 < len(runs) else None
+            expected[(int(uid), _utc(start))] = (lvl, _utc(end) if end else None, n)
+    assert got == expected
