@@ -70,7 +70,7 @@ def with_user_id(df: DataFrame, name: str = "user_id") -> DataFrame:
 def dim_songs(songs: DataFrame) -> DataFrame:
     """One row per song id; the record from the smallest source file wins."""
     rows = songs.where(F.col("song_id").isNotNull()).select(
-        "song_id", "title", "artist_id", F.col("year").cast("int").alias("year"), "duration", "source_file")
+        "song_id", "title", "artist_id", F.col("year").try_cast("int").alias("year"), "duration", "source_file")
     first = first_by(rows, ["song_id"], [F.col("source_file"), *nulls_last("title", "artist_id", "year", "duration")])
     return first.select("song_id", "title", "artist_id", "year",
                         F.col("duration").try_cast("decimal(9,5)").alias("duration"))
@@ -91,7 +91,7 @@ def dim_artists(songs: DataFrame) -> DataFrame:
 def dim_songs_distinct(songs: DataFrame) -> DataFrame:
     """Distinct catalogue song rows with an id; differing records of one id stay separate."""
     return songs.where(F.col("song_id").isNotNull()).select(
-        "song_id", "title", "artist_id", F.col("year").cast("int").alias("year"),
+        "song_id", "title", "artist_id", F.col("year").try_cast("int").alias("year"),
         F.col("duration").cast("double").alias("duration")).distinct()
 
 
