@@ -220,3 +220,11 @@ def test_jdbc_publish_enforces_keys(spark, sf0001, scratch):
     assert counts == {t: store.read(t).count() for t in music_star.STAR_TABLES}
     with pytest.raises(Exception):
         store.read("users").limit(1).write.mode("append").jdbc(url, "star_users")
+
+
+def test_history_lookups_on_a_log_without_plays(spark):
+    log = spark.createDataFrame([], schemas.LISTEN_LOG)
+    p = history.default_parameters(log)
+    assert history.session_item(log, p["session_id"], p["item_in_session"]).count() == 0
+    assert history.user_session(log, p["user_id"], p["session_id"]).count() == 0
+    assert history.song_listeners(log, p["song_title"]).count() == 0
