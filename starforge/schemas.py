@@ -157,6 +157,13 @@ _DDL = {
         "gender STRING, airline STRING, fltno STRING, visatype STRING, arrival_year STRING, "
         "arrival_month STRING, arrival_day STRING"
     ),
+    "REFRESH_PLAYS": (
+        "songplay_id BIGINT, start_time TIMESTAMP, user_id BIGINT, level STRING, song_id STRING, "
+        "artist_id STRING, session_id BIGINT, item_in_session BIGINT, location STRING, user_agent STRING"
+    ),
+    "SONG_PLAY_COUNTS": (
+        "song STRING, artist STRING, plays BIGINT, last_played TIMESTAMP"
+    ),
 }
 
 #: Raw input tables, by table name, with the constant naming their schema.

@@ -23,8 +23,6 @@ from starforge.sinks import TableStore
 #: Day partition of the plays and time tables.
 DATE_COLUMN = "play_date"
 
-PLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
-                "item_in_session", "location", "user_agent"]
 
 
 def _batch_plays(batch: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -142,14 +140,21 @@ def run_refresh(spark: SparkSession, landing: str, songs: DataFrame, root: str,
     return store
 
 
+def _final(store: TableStore, name: str, schema_name: str) -> DataFrame:
+    schema = schemas.schema(schema_name)
+    if not store.exists(name):
+        return store.spark.createDataFrame([], schema)
+    return store.read(name).select(*schema.fieldNames())
+
+
 def final_plays(store: TableStore) -> DataFrame:
-    """The plays table without its bookkeeping column."""
-    return store.read("plays").select(*PLAY_COLUMNS)
+    """The plays table without its bookkeeping columns (empty before the first play)."""
+    return _final(store, "plays", "REFRESH_PLAYS")
 
 
 def final_users(store: TableStore) -> DataFrame:
-    return store.read("users").select("user_id", "first_name", "last_name", "gender", "level")
+    return _final(store, "users", "USERS")
 
 
 def final_time(store: TableStore) -> DataFrame:
-    return store.read("time").select(*schemas.TIME.fieldNames())
+    return _final(store, "time", "TIME")

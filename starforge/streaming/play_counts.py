@@ -46,9 +46,9 @@ def run_play_counts(spark: SparkSession, landing: str, root: str, max_files_per_
 
 
 def final_counts(store: TableStore) -> DataFrame:
-    """Current counts: ``song, artist, plays, last_played``."""
+    """Current counts: ``song, artist, plays, last_played`` (empty before the first play)."""
+    if not store.exists("song_play_counts"):
+        return store.spark.createDataFrame([], schemas.schema("SONG_PLAY_COUNTS"))
     return store.read("song_play_counts").select(
         "song", "artist", F.col("plays").cast("bigint").alias("plays"),
         epoch_to_timestamp("last_ts").alias("last_played"))
-
-
