@@ -81,3 +81,30 @@ def test_level_runs_across_chunk_boundaries_match_brute_force(spark):
             end = runs[k + 1][1] if k + 1 < len(runs) else None
             expected[(int(uid), _utc(start))] = (lvl, _utc(end) if end else None, n)
     assert got == expected
+
+
+@pytest.fixture(scope="module")
+def empty_inputs(spark, tmp_path_factory):
+    from starforge import schemas
+    folder = str(tmp_path_factory.mktemp("empty-inputs"))
+    for name in schemas.INPUT_NAMES:
+        spark.createDataFrame([], schemas.input_schema(name)).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+EMPTY_QUERIES = ["fact_songplays", "dim_users", "session_summary", "user_level_history", "top_songs_by_day",
+                 "artist_identity_clusters", "approx_play_length_quantiles", "history_song_listeners",
+                 "fact_arrivals_airlines", "visitors_correlation", "decode_arrival_labels"]
+
+
+@pytest.mark.parametrize("name", EMPTY_QUERIES)
+def test_queries_on_empty_inputs(spark, empty_inputs, name):
+    from starforge.plans import arrivals_jobs, history, music_queries
+    fn = next(getattr(m, name) for m in (music_queries, arrivals_jobs, history) if hasattr(m, name))
+    assert fn(spark, empty_inputs).count() == 0
+
+
+def test_profiles_on_empty_inputs(spark, empty_inputs):
+    from starforge.plans import music_queries
+    rows = music_queries.log_field_profile(spark, empty_inputs).collect()
+    assert len(rows) == 18 and all(r["total"] == 0 and r["count"] == 0 and r["mean"] is None for r in rows)
