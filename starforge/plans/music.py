@@ -88,6 +88,18 @@ def dim_artists(songs: DataFrame) -> DataFrame:
                         F.col("longitude").try_cast("decimal(10,5)").alias("longitude"))
 
 
+def artist_names(songs: DataFrame) -> DataFrame:
+    """``artist_id, name`` exactly as :func:`dim_artists` chooses them, reading only those columns.
+
+    The first record is picked by the same order; among records that tie on
+    it, the name is the first value compared in both, so the name agrees.
+    """
+    rows = songs.where(F.col("artist_id").isNotNull()).select(
+        "artist_id", "song_id", "source_file", F.col("artist_name").alias("name"))
+    first = first_by(rows, ["artist_id"], [*nulls_last("song_id"), F.col("source_file")])
+    return first.select("artist_id", "name")
+
+
 def dim_songs_distinct(songs: DataFrame) -> DataFrame:
     """Distinct catalogue song rows with an id; differing records of one id stay separate."""
     return songs.where(F.col("song_id").isNotNull()).select(

@@ -95,7 +95,7 @@ def dim_time_lake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
     songs = _songs(spark, source_dir)
-    return music.fact_songplays(_log(spark, source_dir), music.dim_songs(songs), music.dim_artists(songs))
+    return music.fact_songplays(_log(spark, source_dir), music.dim_songs(songs), music.artist_names(songs))
 
 
 def fact_songplays_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def unmatched_play_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_songs_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     songs = _songs(spark, source_dir)
     songs_dim = music.dim_songs(songs)
-    facts = music.resolved_plays(_log(spark, source_dir), songs_dim, music.dim_artists(songs))
+    facts = music.resolved_plays(_log(spark, source_dir), songs_dim, music.artist_names(songs))
     return listening.top_songs_by_day(facts, songs_dim)
 
 
@@ -170,7 +170,7 @@ def artist_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plays_by_hour_level(spark: SparkSession, source_dir: str) -> DataFrame:
     songs = _songs(spark, source_dir)
-    facts = music.resolved_plays(_log(spark, source_dir), music.dim_songs(songs), music.dim_artists(songs))
+    facts = music.resolved_plays(_log(spark, source_dir), music.dim_songs(songs), music.artist_names(songs))
     return listening.plays_by_hour_level(facts)
 
 

@@ -108,3 +108,8 @@ def test_profiles_on_empty_inputs(spark, empty_inputs):
     from starforge.plans import music_queries
     rows = music_queries.log_field_profile(spark, empty_inputs).collect()
     assert len(rows) == 18 and all(r["total"] == 0 and r["count"] == 0 and r["mean"] is None for r in rows)
+
+
+def test_artist_names_agree_with_the_artist_dimension(spark, odd):
+    songs = read_input(spark, odd, "song_records")
+    assert _rows(music.artist_names(songs)) == _rows(music.dim_artists(songs).select("artist_id", "name"))
