@@ -117,7 +117,7 @@ def fact_songplays_lake(spark: SparkSession, source_dir: str) -> DataFrame:
 def songplay_orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact foreign-key values that no dimension row carries (null counts as missing)."""
     songs, log = _songs(spark, source_dir), _log(spark, source_dir)
-    songs_dim, artists_dim = music.dim_songs(songs), music.dim_artists(songs)
+    songs_dim, artists_dim = music.dim_songs(songs), music.artist_names(songs)
     facts = music.resolved_plays(log, songs_dim, artists_dim)
     return orphan_report(facts, [
         ("user_id", music.dim_users(log), "user_id"),
@@ -151,7 +151,7 @@ def level_changes_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_play_report(spark: SparkSession, source_dir: str) -> DataFrame:
     songs = _songs(spark, source_dir)
     return listening.unmatched_play_report(_log(spark, source_dir), music.dim_songs(songs),
-                                           music.dim_artists(songs))
+                                           music.artist_names(songs))
 
 
 def top_songs_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def top_songs_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def artist_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     songs = _songs(spark, source_dir)
-    artists_dim = music.dim_artists(songs)
+    artists_dim = music.artist_names(songs)
     facts = music.resolved_plays(_log(spark, source_dir), music.dim_songs(songs), artists_dim)
     return listening.artist_listeners(facts, artists_dim)
 
