@@ -1,9 +1,9 @@
 """Declared schemas of the raw inputs and of the tables the jobs write.
 
 Schemas are written as DDL text and parsed on first use, once a session
-exists, so importing the package needs no running Spark.  Inputs are always read with these schemas: no inference pass over the data,
-and a column that drifts in type fails at the reader instead of deep inside
-a join.
+exists, so importing the package needs no running Spark.  Inputs are always
+read with these schemas: no inference pass over the data, and a column that
+drifts in type fails at the reader instead of deep inside a join.
 """
 
 from __future__ import annotations
