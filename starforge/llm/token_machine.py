@@ -125,7 +125,7 @@ class TokenMachine:
     that the machine starts afresh, which changes its memory and not its output.
     """
 
-    def __init__(self, content: str, limit: int = 3_000_000):
+    def __init__(self, content: str, limit: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -141,8 +141,8 @@ class TokenMachine:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.slots = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.lengths, self.starts = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.keys, self.slots = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.lengths, self.starts = np.empty(0, np.int32), np.empty(0, np.int32)
         self.tokens = np.empty(0, np.uint32)
 
     def _classes(self) -> np.ndarray:
@@ -193,11 +193,13 @@ class TokenMachine:
 
     def _compile(self, keys: np.ndarray, words: list[str]) -> None:
         """Annotate the last transitions of new pre-tokens with the tokens they emit."""
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids = []
+        for i in range(0, len(words), 10_000):
+            ids += [e.ids for e in self.tokenizer.encode_batch_fast(words[i:i + 10_000], add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int32, len(ids))
         flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
-        slots = np.arange(len(words)) + len(self.lengths)
-        self.starts = np.concatenate([self.starts, np.cumsum(lengths) - lengths + len(self.tokens)])
+        slots = np.arange(len(words), dtype=np.int32) + np.int32(len(self.lengths))
+        self.starts = np.concatenate([self.starts, np.cumsum(lengths, dtype=np.int32) - lengths + np.int32(len(self.tokens))])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.tokens = np.concatenate([self.tokens, flat])
         merged = np.concatenate([self.keys, keys])
@@ -232,7 +234,7 @@ class TokenMachine:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         slots, begins, ends, special = self._annotations(texts)
-        lengths, starts = self.lengths[slots], self.starts[slots]
+        lengths, starts = self.lengths[slots].astype(np.int64), self.starts[slots]
         before = np.cumsum(lengths) - lengths
         ids = self.tokens[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
         total = np.concatenate([before, [len(ids)]])
