@@ -23,6 +23,8 @@ import os
 import numpy as np
 import regex
 
+from starforge.llm.hashing import SpanHasher
+
 # Character classes.
 END, SPACE, WHITE, NUMBER, OTHER, QUOTE, LETTER, SHORT, R_OR_V, E, L = range(11)
 # States: what the characters read so far leave open.
@@ -106,16 +108,6 @@ def mark_pretokens(kinds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-_FACTOR = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 class TokenMachine:
     """The transducers of one tokenizer, with the annotations compiled so far.
 
@@ -137,7 +129,7 @@ class TokenMachine:
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.kinds = self._classes()
         self.limit = limit
-        self.factors, self.inverses = _powers(_FACTOR, 1 << 16), _powers(_INVERSE, 1 << 16)
+        self.hashes = SpanHasher()
         self._forget()
 
     def _forget(self) -> None:
@@ -178,18 +170,7 @@ class TokenMachine:
         sizes = np.diff(begins, append=len(points))
         real = kinds[begins] != END
         begins, sizes = begins[real], sizes[real]
-        n = len(points) + 1
-        if n > len(self.factors):
-            self.factors, self.inverses = _powers(_FACTOR, 2 * n), _powers(_INVERSE, 2 * n)
-        mixed = (points.astype(np.uint64) + np.uint64(0x632BE59B)) * np.uint64(0xD6E8FEB86659FD93)
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= self.factors[:len(points)]
-        total = np.zeros(n, np.uint64)
-        np.cumsum(mixed, out=total[1:])
-        state = (total[begins + sizes] - total[begins]) * self.inverses[begins]
-        state ^= state >> np.uint64(29)
-        state = state * np.uint64(0xBF58476D1CE4E5B9) + sizes.astype(np.uint64)
-        return state, begins, sizes, ends, joined, special
+        return self.hashes(points, begins, sizes), begins, sizes, ends, joined, special
 
     def _compile(self, keys: np.ndarray, words: list[str]) -> None:
         """Annotate the last transitions of new pre-tokens with the tokens they emit."""
