@@ -12,6 +12,7 @@ class.  Documents that share an index entry are then compared in full.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import combinations
@@ -27,8 +28,11 @@ from starforge.llm.hashing import SpanHasher, mix
 from starforge.operators.components import link_components
 from starforge.session import cut_lineage
 
-#: Shingles and words are counted in this many hash classes: 2 MB for each table, whatever the corpus.
-CLASS_BITS = 18
+#: Shingles and words are counted in 2 ** CLASS_BITS hash classes each: 8 MB a table, whatever the corpus.
+CLASS_BITS = 20
+#: 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 8
+SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _hashes = SpanHasher()
@@ -60,6 +64,18 @@ def shingles(texts: list[str], width: int) -> Iterator[tuple[np.ndarray, np.ndar
             yield whole, words[first:last]
 
 
+def sorted_set(tokens: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order."""
+    tokens = np.sort(tokens)
+    return tokens[np.concatenate([[True], tokens[1:] != tokens[:-1]])] if len(tokens) else tokens
+
+
+def parity_sketch(tokens: np.ndarray) -> np.ndarray:
+    """Each token flips one bit, so two sets differ in at least as many tokens as their sketches in bits."""
+    flips = np.bincount((tokens & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def text_key(text: Column) -> Column:
     """Name of a distinct text: a 64-bit hash, null read as empty."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
@@ -76,42 +92,43 @@ def _distinct_texts(batch: pa.RecordBatch, seen: set[int]) -> Iterator[tuple[lis
 
 
 def _measure(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Set size of each distinct text (``node, size``); counts of shingle and word classes over the corpus."""
-    size, block = 1 << CLASS_BITS, 1 << 12
+    """Set size and sketch of each distinct text; counts of shingle and word classes over the corpus."""
+    size, block = 1 << CLASS_BITS, 1 << 17
+    schema = pa.schema([("node", pa.int64()), ("size", pa.int64()), *[(c, pa.int64()) for c in SKETCH], ("block", pa.int32()), ("counts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        counts = np.zeros((2, size), np.int64)
-        schema = pa.schema([("node", pa.int64()), ("size", pa.int64()), ("block", pa.int32()), ("counts", pa.binary())])
+        counts = np.zeros((2, size), np.uint32)
         for batch in batches:
             for keys, texts in _distinct_texts(batch, seen):
-                sizes, tokens, words = [], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+                sketches, tokens, words = [], [], []
                 for chain, own in shingles(texts, width):
-                    tokens.append(np.unique(chain))
+                    tokens.append(sorted_set(chain))
                     words.append(own)
-                    sizes.append(len(tokens[-1]))
+                    sketches.append(parity_sketch(tokens[-1]))
                 for row, values in zip(counts, (tokens, words), strict=True):
-                    row += np.bincount((np.concatenate(values) >> np.uint64(64 - CLASS_BITS)).astype(np.int64), minlength=size)
-                none = pa.nulls(len(keys))
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
+                    row += np.bincount((np.concatenate(values) >> np.uint64(64 - CLASS_BITS)).astype(np.int64), minlength=size).astype(np.uint32)
+                columns = [keys, list(map(len, tokens)), *np.stack(sketches, axis=1), [None] * len(keys), [None] * len(keys)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
         parts = counts.reshape(-1, block)
-        none = pa.nulls(len(parts), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], schema=schema)
+        columns = [*[[None] * len(parts)] * (2 + SKETCH_WORDS), range(len(parts)), [zlib.compress(p.tobytes(), 1) for p in parts]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in part["counts"])
-        return pd.DataFrame({"block": part["block"].iloc[:1], "counts": [total.tobytes()]})
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, packed in zip(batch["block"], batch["counts"], strict=True):
+                total[at] = total.get(at, 0) + np.frombuffer(zlib.decompress(packed), np.uint32)
+        if total:
+            yield pd.DataFrame({"block": list(total), "counts": [zlib.compress(t.tobytes(), 1) for t in total.values()]})
 
-    measured = cut_lineage(docs.mapInArrow(run, "node long, size long, block int, counts binary"))
-    # Two rounds, so that no task adds up the counts of all others.
-    tallies = measured.where("block IS NOT NULL").select("block", "counts", F.pmod(F.spark_partition_id(), F.lit(64)).alias("part"))
-    for keys in (["block", "part"], ["block"]):
-        tallies = tallies.groupBy(*keys).applyInPandas(add, "block int, counts binary")
-    table = np.zeros((2 * size // block, block), np.int64)
-    for row in tallies.collect():
-        table[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    sizes = measured.where("node IS NOT NULL").groupBy("node").agg(F.first("size").alias("size"))
-    return sizes, *table.reshape(2, size)
+    kinds = ", ".join(f"{c} long" for c in ("node", "size", *SKETCH))
+    measured = cut_lineage(docs.mapInArrow(run, f"{kinds}, block int, counts binary"))
+    tallies = measured.where("block IS NOT NULL").select("block", "counts")
+    tables = np.zeros((2 * size // block, block), np.int64)
+    for row in tallies.repartition("block").mapInPandas(add, "block int, counts binary").toLocalIterator():
+        tables[row["block"]] += np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
+    return measured.where("node IS NOT NULL").drop("block", "counts").dropDuplicates(["node"]), *tables.reshape(2, size)
 
 
 def size_bands(percent: int, longest: int = 1 << 40) -> list[int]:
@@ -156,7 +173,7 @@ def _index(docs: DataFrame, width: int, percent: int, tokens: np.ndarray, words:
     """Index entries shared by two or more distinct texts: ``entry, node``."""
     bands = size_bands(percent)
     mean = tokens.mean()
-    often = tokens > mean + 6 * np.sqrt(mean) + 50
+    often = tokens > mean + 6 * np.sqrt(mean) + 20
     rarity = np.log2(words + 1).astype(np.float32)
     tables = docs.sparkSession.sparkContext.broadcast((often, rarity))
 
@@ -195,7 +212,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, texts in _distinct_texts(batch, set()):
-                sets = [np.unique(chain).tobytes() for chain, _ in shingles(texts, width)]
+                sets = [sorted_set(chain).tobytes() for chain, _ in shingles(texts, width)]
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], ["node", "tokens"])
 
     texts = docs.join(nodes, "node", "left_semi").dropDuplicates(["node"]).select("node", "text")
@@ -216,13 +233,18 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(merged) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    n = F.octet_length
     sided = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("left")), "a")
     sided = sided.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("right")), "b")
-    sided = sided.where((100 * n("left").cast("long") >= percent * n("right").cast("long")) & (100 * n("right").cast("long") >= percent * n("left").cast("long")))
     return sided.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches of ``x`` and ``y`` leave room for the similarity; never false for a link."""
+    differing = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH), F.lit(0))
+    x, y = F.col("x.size"), F.col("y.size")
+    return (100 * x >= percent * y) & (100 * y >= percent * x) & (differing * (100 + percent) <= (x + y) * (100 - percent))
+
+
 def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Classes of similar distinct texts: ``node`` (see :func:`text_key`), ``size`` of its set, ``component``.
 
@@ -235,20 +257,27 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     docs = docs.select(text_key(F.col("text")).alias("node"), "text")
     sizes, tokens, words = _measure(docs, width)
-    index = cut_lineage(_index(docs, width, percent, tokens, words))
-    sets = cut_lineage(_sets(docs, index.select("node").distinct(), width))
+    measured = sizes.select("node", "size", *SKETCH)
+    index = cut_lineage(_index(docs, width, percent, tokens, words).join(measured, "node"))
 
-    nearest = index.where("node <> low").groupBy(F.col("node").alias("a")).agg(F.min("low").alias("b"))
-    links = cut_lineage(_confirm(nearest, sets, percent))
+    star = index.where("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b"), "size", *SKETCH).distinct()
+    star = star.alias("x").join(measured.alias("y"), F.col("x.b") == F.col("y.node")).where(_may_link(percent))
+    nearest = cut_lineage(star.groupBy("a").agg(F.min("b").alias("b")))
+    links = cut_lineage(_confirm(nearest, _sets(docs, _ends(nearest), width), percent))
     classes = link_components(links).withColumnRenamed("component", "class")
-    placed = cut_lineage(index.join(classes, "node", "left").select("entry", "node", F.coalesce("class", "node").alias("class")))
-    other = placed.select("entry", F.col("node").alias("b"), F.col("class").alias("other"))
-    rest = placed.join(other, "entry").where("class < other").select(F.col("node").alias("a"), "b").distinct()
-    links = links.union(_confirm(rest, sets, percent))
+    placed = index.drop("low").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    placed = cut_lineage(placed)
+    rest = placed.alias("x").join(placed.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _may_link(percent))
+    rest = cut_lineage(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    links = links.union(_confirm(rest, _sets(docs, _ends(rest), width), percent))
     classes = link_components(links)
     return sizes.join(classes, "node", "left").select("node", "size", F.coalesce("component", "node").alias("component"))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
 def label_similar(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, for every row.
 
