@@ -206,35 +206,30 @@ def _index(docs: DataFrame, width: int, percent: int, tokens: np.ndarray, words:
     return shared.where("low <> high").select("entry", "node", "low").distinct()
 
 
-def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The sorted shingle hashes of the texts named by ``nodes``: ``node, tokens``."""
+def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int, small: int = 2_000_000) -> DataFrame:
+    """The pairs ``a, b`` of texts whose shingle sets are similar enough.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, texts in _distinct_texts(batch, set()):
-                sets = [sorted_set(chain).tobytes() for chain, _ in shingles(texts, width)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], ["node", "tokens"])
-
-    texts = docs.join(nodes, "node", "left_semi").dropDuplicates(["node"]).select("node", "text")
-    return texts.mapInArrow(run, "node long, tokens binary")
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
+    Only texts that are in a pair move.  Up to ``small`` of their 8-byte names
+    are broadcast to find them; more are joined by a shuffle.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                merged = np.concatenate([x, y])
-                merged.sort(kind="stable")
-                both = int(np.count_nonzero(merged[1:] == merged[:-1]))
-                keep.append(100 * both >= percent * (len(merged) - both))
+            for first, texts in text_slices(batch, "left"):
+                others = batch.column("right").slice(first, len(texts)).to_pylist()
+                for (x, _), (y, _) in zip(shingles(texts, width), shingles(others, width), strict=True):
+                    x, y = sorted_set(x), sorted_set(y)
+                    merged = np.sort(np.concatenate([x, y]))
+                    both = int(np.count_nonzero(merged[1:] == merged[:-1]))
+                    keep.append(100 * both >= percent * (len(merged) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sided = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("left")), "a")
-    sided = sided.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("right")), "b")
+    nodes = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    listed = F.broadcast(nodes) if nodes.count() <= small else nodes
+    texts = docs.join(listed, "node", "left_semi").dropDuplicates(["node"])
+    sided = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+    sided = sided.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
     return sided.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
@@ -258,26 +253,22 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     docs = docs.select(text_key(F.col("text")).alias("node"), "text")
     sizes, tokens, words = _measure(docs, width)
     measured = sizes.select("node", "size", *SKETCH)
-    index = cut_lineage(_index(docs, width, percent, tokens, words).join(measured, "node"))
+    index = cut_lineage(_index(docs, width, percent, tokens, words))
 
-    star = index.where("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b"), "size", *SKETCH).distinct()
-    star = star.alias("x").join(measured.alias("y"), F.col("x.b") == F.col("y.node")).where(_may_link(percent))
-    nearest = cut_lineage(star.groupBy("a").agg(F.min("b").alias("b")))
-    links = cut_lineage(_confirm(nearest, _sets(docs, _ends(nearest), width), percent))
+    star = index.where("node <> low").select("node", "low").distinct().join(measured, "node").alias("x")
+    star = star.join(measured.alias("y"), F.col("x.low") == F.col("y.node")).where(_may_link(percent))
+    nearest = cut_lineage(star.groupBy(F.col("x.node").alias("a")).agg(F.min("x.low").alias("b")))
+    links = cut_lineage(_confirm(nearest, docs, width, percent))
     classes = link_components(links).withColumnRenamed("component", "class")
-    placed = index.drop("low").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    placed = cut_lineage(placed)
+    described = measured.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    placed = index.select("entry", "node").join(described, "node")
     rest = placed.alias("x").join(placed.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _may_link(percent))
     rest = cut_lineage(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = links.union(_confirm(rest, _sets(docs, _ends(rest), width), percent))
+    links = links.union(_confirm(rest, docs, width, percent))
     classes = link_components(links)
     return sizes.join(classes, "node", "left").select("node", "size", F.coalesce("component", "node").alias("component"))
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-
-
 def label_similar(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, for every row.
 
