@@ -244,28 +244,40 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Classes of similar distinct texts: ``node`` (see :func:`text_key`), ``size`` of its set, ``component``.
 
     Two texts link when ``100 * intersection >= percent * union`` of their sets
-    of ``width``-word shingles; classes follow links.  Every text that shares an
-    index entry is first compared with one of its partners; texts that this
-    joins need no further comparison with each other.  All pairs that share an
-    entry and are still in different classes are then compared, so no link
-    between classes is missed.  Texts without words link with nothing.
+    of ``width``-word shingles; classes follow links.  In each round every text
+    is compared with one partner from another class, which joins large groups
+    of copies by about one comparison for each.  When a round finds nothing
+    new, all pairs that share an index entry and are still in different classes
+    are compared, so no link between classes is missed.  Texts without words
+    link with nothing.
     """
     docs = docs.select(text_key(F.col("text")).alias("node"), "text")
     sizes, tokens, words = _measure(docs, width)
     measured = sizes.select("node", "size", *SKETCH)
     index = cut_lineage(_index(docs, width, percent, tokens, words))
 
-    star = index.where("node <> low").select("node", "low").distinct().join(measured, "node").alias("x")
-    star = star.join(measured.alias("y"), F.col("x.low") == F.col("y.node")).where(_may_link(percent))
-    nearest = cut_lineage(star.groupBy(F.col("x.node").alias("a")).agg(F.min("x.low").alias("b")))
-    links = cut_lineage(_confirm(nearest, docs, width, percent))
-    classes = link_components(links).withColumnRenamed("component", "class")
-    described = measured.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    placed = index.select("entry", "node").join(described, "node")
+    links, classes = None, measured.select("node", F.col("node").alias("class"))
+    while True:
+        placed = index.select("entry", "node").join(classes, "node")
+        here = F.struct("class", "node")
+        ends = placed.groupBy("entry").agg(F.min(here).alias("lo"), F.max(here).alias("hi")).where("lo.class <> hi.class")
+        far = F.when(F.col("class") == F.col("lo.class"), F.col("hi.node")).otherwise(F.col("lo.node"))
+        offers = placed.join(ends, "entry").select("node", far.alias("other")).distinct().join(measured, "node").alias("x")
+        offers = offers.join(measured.alias("y"), F.col("x.other") == F.col("y.node")).where(_may_link(percent))
+        nearest = cut_lineage(offers.groupBy(F.col("x.node").alias("a")).agg(F.min("x.other").alias("b")))
+        new = cut_lineage(_confirm(nearest, docs, width, percent))
+        links = new if links is None else links.union(new)
+        if new.isEmpty():
+            break
+        found = link_components(links).withColumnRenamed("component", "class")
+        classes = cut_lineage(measured.select("node").join(found, "node", "left").select("node", F.coalesce("class", "node").alias("class")))
+
+    placed = index.select("entry", "node").join(classes, "node")
+    mixed = placed.groupBy("entry").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
+    placed = placed.join(mixed, "entry", "left_semi").join(measured, "node")
     rest = placed.alias("x").join(placed.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _may_link(percent))
     rest = cut_lineage(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = links.union(_confirm(rest, docs, width, percent))
-    classes = link_components(links)
+    classes = link_components(links.union(_confirm(rest, docs, width, percent)))
     return sizes.join(classes, "node", "left").select("node", "size", F.coalesce("component", "node").alias("component"))
 
 
