@@ -62,16 +62,10 @@ def fill_nulls(df: DataFrame, value, columns: Iterable[str]) -> DataFrame:
     return df.na.fill(value, subset=list(columns))
 
 
-def rename_columns(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rename from ``(old, new)`` pairs, applied in order."""
-    for old, new in pairs:
-        df = df.withColumnRenamed(old, new)
-    return df
-
-
 def snake_case(name: str) -> str:
-    """``AverageTemperature`` to ``average_temperature``: split before every capital."""
-    return re.sub(r"(?<!^)(?=[A-Z])", "_", name).lower()
+    """``AverageTemperature`` to ``average_temperature``: each capital but a leading one starts a word."""
+    words = "".join(f" {c}" if c.isupper() else c for c in name)
+    return words.removeprefix(" ").replace(" ", "_").lower()
 
 
 def normalize_names(df: DataFrame, fn: Callable[[str], str] = snake_case) -> DataFrame:
