@@ -233,11 +233,15 @@ def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int, small:
     return sided.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def _differing() -> Column:
+    """Bits in which the sketches of ``x`` and ``y`` differ."""
+    return sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH), F.lit(0))
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of ``x`` and ``y`` leave room for the similarity; never false for a link."""
-    differing = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH), F.lit(0))
     x, y = F.col("x.size"), F.col("y.size")
-    return (100 * x >= percent * y) & (100 * y >= percent * x) & (differing * (100 + percent) <= (x + y) * (100 - percent))
+    return (100 * x >= percent * y) & (100 * y >= percent * x) & (_differing() * (100 + percent) <= (x + y) * (100 - percent))
 
 
 def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -245,11 +249,11 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     Two texts link when ``100 * intersection >= percent * union`` of their sets
     of ``width``-word shingles; classes follow links.  In each round every text
-    is compared with one partner from another class, which joins large groups
-    of copies by about one comparison for each.  When a round finds nothing
-    new, all pairs that share an index entry and are still in different classes
-    are compared, so no link between classes is missed.  Texts without words
-    link with nothing.
+    is compared with one partner from another class, the one with the most
+    similar sketch; this joins large groups of copies by few comparisons each.
+    When a round adds no more than a tenth to the links, all pairs that share an
+    index entry and are still in different classes are compared, so no link
+    between classes is missed.  Texts without words link with nothing.
     """
     docs = docs.select(text_key(F.col("text")).alias("node"), "text")
     sizes, tokens, words = _measure(docs, width)
@@ -264,13 +268,14 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
         far = F.when(F.col("class") == F.col("lo.class"), F.col("hi.node")).otherwise(F.col("lo.node"))
         offers = placed.join(ends, "entry").select("node", far.alias("other")).distinct().join(measured, "node").alias("x")
         offers = offers.join(measured.alias("y"), F.col("x.other") == F.col("y.node")).where(_may_link(percent))
-        nearest = cut_lineage(offers.groupBy(F.col("x.node").alias("a")).agg(F.min("x.other").alias("b")))
-        new = cut_lineage(_confirm(nearest, docs, width, percent))
-        links = new if links is None else links.union(new)
-        if new.isEmpty():
-            break
+        nearest = offers.groupBy(F.col("x.node").alias("a")).agg(F.min(F.struct(_differing(), "x.other")).alias("best"))
+        new = cut_lineage(_confirm(cut_lineage(nearest.select("a", F.col("best.other").alias("b"))), docs, width, percent))
+        links = new if links is None else cut_lineage(links.union(new))
+        last = 10 * new.count() <= links.count()
         found = link_components(links).withColumnRenamed("component", "class")
         classes = cut_lineage(measured.select("node").join(found, "node", "left").select("node", F.coalesce("class", "node").alias("class")))
+        if last:
+            break
 
     placed = index.select("entry", "node").join(classes, "node")
     mixed = placed.groupBy("entry").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
