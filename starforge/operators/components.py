@@ -31,17 +31,17 @@ def link_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     edges = edges.select(F.col(a).alias("_a"), F.col(b).alias("_b")).where("_a IS NOT NULL AND _b IS NOT NULL")
     edges = cut_lineage(edges.select(F.greatest("_a", "_b").alias("n"), F.least("_a", "_b").alias("m")).distinct())
     alone = edges.where("n = m").select(F.col("n").alias("node"), F.col("n").alias("component"))
-    pairs, seen = edges.where("n <> m"), None
+    pairs = edges.where("n <> m")
     while True:
         both = pairs.unionByName(pairs.select(F.col("m").alias("n"), F.col("n").alias("m")))
         large = _point_to_smallest(both).where("m > n").select(F.col("m").alias("n"), F.col("low").alias("m")).distinct()
         small = _point_to_smallest(large)
         hung = small.select(F.col("m").alias("n"), F.col("low").alias("m")).union(small.select("n", F.col("low").alias("m")))
         pairs = cut_lineage(hung.where("n <> m").distinct())
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("n", "m").cast("decimal(38,0)"))).first()
-        if state == seen:
+        # Done when every node hangs on one other, and no node that others hang on hangs itself.
+        ends = pairs.select("n", F.lit(1).alias("hung")).union(pairs.select("m", F.lit(0)).distinct())
+        if ends.groupBy("n").count().where("count > 1").isEmpty():
             break
-        seen = state
     stars = pairs.select(F.col("n").alias("node"), F.col("m").alias("component"))
     centres = stars.select(F.col("component").alias("node"), "component").distinct()
     found = stars.union(centres)

@@ -70,7 +70,7 @@ def run_checks(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     """
     reports = []
     for chk in checks:
-        if chk.operator not in OPERATORS:
+        if chk.operator not in {"eq", "ne", "lt", "le", "gt", "ge"}:
             raise ValueError(f"unknown operator {chk.operator!r} in check {chk.name}")
         first = spark.sql(chk.sql)
         # A global aggregate always yields one row: null when the query is empty.
