@@ -82,7 +82,7 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray, trust: np.ndarr
     return float(curve[0] / scale), float(curve[1])
 
 
-def train_quality_model(labelled: DataFrame, sample_rows: int = 1500) -> QualityModel:
+def train_quality_model(labelled: DataFrame, sample_rows: int = 400) -> QualityModel:
     """Fit a model to ``text`` and ``quality`` (1 good, 0 bad) of ``labelled``.
 
     At most ``sample_rows`` texts of each label are read, chosen by a hash of
