@@ -82,17 +82,13 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray, trust: np.ndarr
     return float(curve[0] / scale), float(curve[1])
 
 
-def train_quality_model(labelled: DataFrame, sample_rows: int = 400) -> QualityModel:
-    """Fit a model to ``text`` and ``quality`` (1 good, 0 bad) of ``labelled``.
+def fit_quality_model(samples: dict[int, list[str]], totals: dict[int, int]) -> QualityModel:
+    """Fit a model to sample texts by label (1 good, 0 bad), of which there are ``totals`` in all.
 
-    At most ``sample_rows`` texts of each label are read, chosen by a hash of
-    their text: half of them make the dictionaries and half the calibration, in
-    which each label weighs as much as it has rows.  Rows with a null text or
-    label are ignored.  Without one of the labels every text scores alike.
+    Half of each label's texts make the dictionaries and half the calibration,
+    in which a label weighs as much as it has rows.  Without one of the labels
+    every text scores alike.
     """
-    rows = labelled.where("text IS NOT NULL AND quality IN (0, 1)").select("text", "quality", F.xxhash64("text").alias("draw"))
-    totals = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
-    samples = {q: [r["text"] for r in rows.where(F.col("quality") == q).orderBy("draw", "text").limit(sample_rows).collect()] for q in (0, 1)}
     model = QualityModel(_dictionary(samples[1][::2]), _dictionary(samples[0][::2]))
     held = [t for q in (0, 1) for t in samples[q][1::2]]
     y = np.repeat([0.0, 1.0], [len(samples[q][1::2]) for q in (0, 1)])
@@ -126,10 +122,19 @@ def _held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(True))
 
 
-def corpus_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """The model of the labelled documents that are not held out."""
-    learned = labels.where(~_held_out(F.col("doc_id"))).select("doc_id", "quality").dropDuplicates()
-    return train_quality_model(docs.select("doc_id", "text").join(learned, "doc_id"))
+def corpus_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 400) -> QualityModel:
+    """The model of the labelled documents that are not held out.
+
+    At most ``sample_rows`` documents of each label are read, chosen by a hash
+    of their id; these few ids are all that is joined to the documents.  Labels
+    that are null or belong to no text are ignored.
+    """
+    learned = labels.where(~_held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    totals = {r["quality"]: r["count"] for r in learned.groupBy("quality").count().collect()}
+    drawn = [learned.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for q in (0, 1)]
+    chosen = docs.where("text IS NOT NULL").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    rows = chosen.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).orderBy("doc_id").collect()
+    return fit_quality_model({q: [r["text"] for r in rows if r["quality"] == q] for q in (0, 1)}, totals)
 
 
 def reject_low_quality(docs: DataFrame, labels: DataFrame, corpus: DataFrame | None = None) -> DataFrame:

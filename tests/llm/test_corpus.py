@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -16,7 +15,7 @@ from starforge.llm.embedding_dedup import label_near_vectors
 from starforge.llm.html_wrappers import extract_text
 from starforge.llm.jaccard_join import drop_near_duplicates, label_similar
 from starforge.llm.packing import pack_pieces, token_pieces, training_sequences
-from starforge.llm.quality import score_quality, train_quality_model
+from starforge.llm.quality import corpus_quality_model, score_quality
 from starforge.llm.shards import shuffle_into_shards
 from starforge.llm.token_counts import count_tokens, tokenizer_file
 from starforge.llm.url_filters import judge_urls
@@ -146,8 +145,11 @@ def test_article_text_without_its_surroundings(spark):
 def test_quality_scores_hold_on_unseen_text(spark):
     rng = random.Random(1)
     made = [(" ".join(words(rng, 80)) if q else " ".join(w + "!!$" for w in words(rng, 80)), q) for q in (0, 1) * 60]
-    model = train_quality_model(spark.createDataFrame([*made[:80], (None, 1), ("x", None)], "text string, quality int"))
+    docs = spark.createDataFrame([*((i, t) for i, (t, _) in enumerate(made)), (5, None), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([*((i, q) for i, (_, q) in enumerate(made[:80])), (3, None), (999, 1)], "doc_id long, quality int")
+    model = corpus_quality_model(docs, labels)
     scored = score_quality(spark.createDataFrame([*made[80:], (None, None), ("", None)], "text string, score int"), model).toPandas()
     assert scored.score.between(0, 1).all()
     assert sum((model.scores([t])[0] >= 0.5) == bool(q) for t, q in made[80:]) >= 38
-    assert zlib.crc32(model.good) == zlib.crc32(train_quality_model(spark.createDataFrame(made[:80], "text string, quality int")).good)
+    assert corpus_quality_model(docs, labels) == model
+    assert len(set(corpus_quality_model(docs, labels.where("quality = 1")).scores(["a", "b" * 99]).round(6))) == 1
