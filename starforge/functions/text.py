@@ -16,6 +16,20 @@ def whole_number(text: Column | str, kind: str = "bigint") -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(kind))
 
 
+def trimmed(text: Column | str) -> Column:
+    """Text without the white space around it."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
+def decimal_number(text: Column | str, kind: str = "double") -> Column:
+    """Text trimmed of white space, as a number when it is plain decimal text, else null.
+
+    Spark's own cast also reads ``NaN``, ``Infinity`` and Java's ``12d``.
+    """
+    t = trimmed(text)
+    return F.when(t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), t.try_cast(kind))
+
+
 def code_text(code: Column | str) -> Column:
     """A numeric code as whole-number text (``582.0`` gives ``"582"``)."""
     return _col(code).try_cast("bigint").cast("string")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions import trimmed
+
 
 def lookup_first(facts: DataFrame, lookup: DataFrame, on: Sequence[tuple[Column | str, str]],
                  take: Sequence[str], prefer: Sequence[str]) -> DataFrame:
@@ -82,7 +84,7 @@ def decode_labels(facts: DataFrame, labels: DataFrame, codes: Sequence[tuple[str
     for i, (list_name, code_expr, output) in enumerate(codes):
         one = (labels.where(F.col("list_name") == F.lit(list_name))
                .groupBy(F.col("code").alias(f"_c{i}"))
-               .agg(F.min(F.trim(F.col("label"))).alias(f"_l{i}")))
+               .agg(F.min(trimmed("label")).alias(f"_l{i}")))
         out = out.withColumn(f"_k{i}", code_expr)
         out = out.join(one, out[f"_k{i}"] == one[f"_c{i}"], "left")
         label = F.col(f"_l{i}")

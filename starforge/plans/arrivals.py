@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions import code_text, region_code, sas_date, split_date, title_case, whole_number
+from starforge.functions import code_text, decimal_number, region_code, sas_date, split_date, title_case, whole_number
 from starforge.operators.aggregates import pivot_sums, sample_correlation
 from starforge.operators.cleaning import (
     cast_columns, drop_columns, fill_nulls, filter_compound, filter_not_null, normalize_names, replace_values,
@@ -83,7 +83,7 @@ def dim_airports(airports: DataFrame) -> DataFrame:
     kept = filter_compound(airports, equals={"iso_country": "US"}, contains={"type": "airport"},
                            not_null=["local_code"])
     return kept.withColumns({"iso_region": region_code("iso_region"),
-                             "elevation_ft": F.col("elevation_ft").try_cast("float")}).select(*airports.columns)
+                             "elevation_ft": decimal_number("elevation_ft", "float")}).select(*airports.columns)
 
 
 #: Country names repaired to the name the temperature readings use.
@@ -108,7 +108,7 @@ def country_temperature(readings: DataFrame) -> DataFrame:
     """Mean temperature per exact country name, with one reading's coordinates."""
     kept = normalize_names(filter_not_null(readings, ["AverageTemperature"]))
     return kept.groupBy("country").agg(
-        F.avg(F.col("average_temperature").try_cast("double")).alias("average_temperature"),
+        F.avg(decimal_number("average_temperature")).alias("average_temperature"),
         F.min(F.struct("dt", "city", "latitude", "longitude")).alias("_r")).select(
         "country", "average_temperature", F.col("_r.latitude").alias("latitude"),
         F.col("_r.longitude").alias("longitude"))
@@ -231,16 +231,17 @@ def state_visitors(demographics: DataFrame, by_state: DataFrame) -> DataFrame:
 
 
 def visitors_correlation(demographics: DataFrame, by_state: DataFrame) -> DataFrame:
-    """Per race, the sample correlation across states of population share and visitors."""
+    """Per race, the sample correlation across states of population share and visitors.
+
+    Every race has a row, also one without a state that tells its share.
+    """
     states = state_visitors(demographics, by_state)
-    stacked = states.select("visitors", "total_population", F.explode(F.array(*[
-        F.struct(F.lit(r).alias("race"), F.col(r).alias("n")) for r in RACES])).alias("r"))
-    share = F.col("r.n") / F.col("total_population")
-    usable = stacked.where(F.col("r.n").isNotNull() & F.col("total_population").isNotNull()
-                           & (F.col("total_population") != 0)).select(
-        F.col("r.race").alias("race"), share.alias("share"), F.col("visitors").cast("double").alias("v"))
-    return usable.groupBy("race").agg(F.count(F.lit(1)).alias("states"),
-                                      sample_correlation("share", "v").alias("correlation"))
+    population = F.when(F.col("total_population") != 0, F.col("total_population"))
+    shares = states.select(*[(F.col(r) / population).alias(r) for r in RACES], F.col("visitors").cast("double").alias("_all"))
+    paired = shares.select(*RACES, *[F.when(F.col(r).isNotNull(), F.col("_all")).alias(f"_{r}") for r in RACES])
+    one = paired.agg(*[F.struct(F.lit(r).alias("race"), F.count(r).alias("states"),
+                                sample_correlation(r, f"_{r}").alias("correlation")).alias(r) for r in RACES])
+    return one.select(F.inline(F.array(*RACES)))
 
 
 def state_visitor_rates(demographics: DataFrame, by_state: DataFrame) -> DataFrame:

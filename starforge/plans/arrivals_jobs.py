@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge import schemas
 from starforge.operators.quality import check_min_rows, orphan_report
 from starforge.plans import arrivals as A
-from starforge.session import output_root, prepare
+from starforge.session import output_root, prepare, table_root
 from starforge.sinks import TableStore
 from starforge.sources import convert_to_parquet, read_input
 
@@ -200,12 +200,12 @@ def write_star(spark: SparkSession, star: ArrivalStar, root: str, with_airlines:
 
 def arrivals_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, write, read back and check the arrivals star schema."""
-    return write_star(spark, _star(spark, source_dir)[1], output_root(spark, "arrivals_star"))
+    return write_star(spark, _star(spark, source_dir)[1], table_root(spark, "arrivals_star"))
 
 
 def arrivals_star_with_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The arrivals star schema with airlines as a fourth dimension."""
-    return write_star(spark, _star(spark, source_dir)[1], output_root(spark, "arrivals_star_airlines"),
+    return write_star(spark, _star(spark, source_dir)[1], table_root(spark, "arrivals_star_airlines"),
                       with_airlines=True)
 
 

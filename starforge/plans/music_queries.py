@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starforge import schemas
 from starforge.plans import listening, music
 from starforge.operators.quality import orphan_report
-from starforge.session import output_root, prepare
+from starforge.session import prepare, table_root
+from starforge.sinks import TableStore
 from starforge.sources import read_input
 
 
@@ -28,17 +29,15 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every catalogue record in a freshly reloaded staging table."""
-    from starforge.plans.music_star import load_staging
-    store = load_staging(spark, _songs(spark, source_dir), _log(spark, source_dir),
-                         output_root(spark, "staging"))
+    store = TableStore(spark, table_root(spark, "staging"))
+    store.publish("staging_songs", music.stage_songs(_songs(spark, source_dir)), schema=schemas.STAGING_SONGS)
     return store.read("staging_songs")
 
 
 def stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every log row in a freshly reloaded, typed staging table."""
-    from starforge.plans.music_star import load_staging
-    store = load_staging(spark, _songs(spark, source_dir), _log(spark, source_dir),
-                         output_root(spark, "staging"))
+    store = TableStore(spark, table_root(spark, "staging"))
+    store.publish("staging_events", music.stage_events(_log(spark, source_dir)), schema=schemas.STAGING_EVENTS)
     return store.read("staging_events")
 
 
@@ -90,7 +89,7 @@ def dim_time_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lake time table, written partitioned by year and month and read back."""
     from starforge.plans.music_star import write_lake_table
     rows = music.dim_time_lake(_log(spark, source_dir))
-    return write_lake_table(spark, rows, output_root(spark, "lake"), "time", ["year", "month"], schemas.TIME_LAKE)
+    return write_lake_table(spark, rows, table_root(spark, "lake"), "time", ["year", "month"], schemas.TIME_LAKE)
 
 
 def fact_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def fact_songplays_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lake play facts, written partitioned by year and month and read back."""
     from starforge.plans.music_star import write_lake_table
     rows = music.fact_songplays_lake(_log(spark, source_dir), _songs(spark, source_dir))
-    return write_lake_table(spark, rows, output_root(spark, "lake"), "songplays", ["year", "month"],
+    return write_lake_table(spark, rows, table_root(spark, "lake"), "songplays", ["year", "month"],
                             schemas.SONGPLAYS_LAKE)
 
 

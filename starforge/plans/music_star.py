@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from starforge.operators.dedup import upsert_columns
 from starforge.operators.keys import sequential_ids
 from starforge.operators.quality import Check, raise_on_failure, run_checks
 from starforge.plans import music
-from starforge.session import output_root, prepare
+from starforge.session import output_root, prepare, table_root
 from starforge.sinks import TableStore, write_jdbc
 from starforge.sources import read_input
 
@@ -34,12 +36,19 @@ def row_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
     return out
 
 
-def _insert_absent(target: DataFrame | None, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows plus fresh rows whose key the target lacks."""
-    if target is None:
-        return fresh
-    new = fresh.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(new.select(*target.columns))
+def _lacking(target: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fresh rows whose key the target lacks; nulls in a key equal each other."""
+    known = target.select(*[F.col(k).alias(f"_known_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys]
+    return fresh.join(known, reduce(and_, same), "left_anti")
+
+
+def _insert_absent(store: TableStore, name: str, fresh: DataFrame, key: str, schema: StructType) -> None:
+    """Add the fresh rows whose key table ``name`` lacks; stored rows are not written again."""
+    if store.exists(name):
+        store.append(name, _lacking(store.read(name), fresh.select(*schema.fieldNames()), [key]))
+    else:
+        store.publish(name, fresh, schema=schema)
 
 
 def load_staging(spark: SparkSession, songs: DataFrame, log: DataFrame, root: str,
@@ -66,25 +75,28 @@ def build_star_upsert(spark: SparkSession, songs: DataFrame, log: DataFrame, roo
         ("artists", music.dim_artists(songs), "artist_id", schemas.ARTISTS),
         ("time", music.dim_time(log), "start_time", schemas.TIME),
     ]:
-        store.publish(name, _insert_absent(store.read_if_exists(name), fresh, [key]), schema=schema)
+        _insert_absent(store, name, fresh, key, schema)
     users = upsert_columns(store.read_if_exists("users"), music.dim_users(log), ["user_id"], ["level"], [])
     store.publish("users", users, schema=schemas.USERS)
 
     # Plays are stored once with their event key, so the rows and the keys that
-    # decide what is new are replaced together; ``songplays`` is a view of the
+    # decide what is new are written together; ``songplays`` is a view of the
     # fact columns.
     events = music.play_events(log)
     stored = store.read_if_exists(SONGPLAY_ROWS)
     offset = 0
     if stored is not None:
-        events = events.join(stored.select(*music.EVENT_KEY), music.EVENT_KEY, "left_anti")
+        events = _lacking(stored, events, music.EVENT_KEY)
         offset = stored.agg(F.max("songplay_id")).first()[0] or 0
     resolved = music.resolve_plays(events, music.song_candidates(store.read("songs"), store.read("artists")))
     numbered = sequential_ids(resolved, music.EVENT_KEY, name="songplay_id", start=offset + 1)
     types = {f.name: f.dataType for f in schemas.SONGPLAYS.fields}
     facts = numbered.select("songplay_id", *music.fact_columns(epoch_to_timestamp("ts")), *music.EVENT_KEY)
     fresh = facts.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in facts.columns])
-    store.publish(SONGPLAY_ROWS, fresh if stored is None else stored.unionByName(fresh))
+    if stored is None:
+        store.publish(SONGPLAY_ROWS, fresh)
+    else:
+        store.append(SONGPLAY_ROWS, fresh.select(*stored.columns))
     store.define_view("songplays", SONGPLAY_ROWS, schemas.SONGPLAYS.fieldNames())
     return row_counts(store, STAR_TABLES)
 
@@ -292,28 +304,30 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
 
 def music_star_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the first-wins star schema and report each written table's row count."""
-    return build_star_upsert(spark, *_inputs(spark, source_dir), output_root(spark, "music_upsert"))
+    return build_star_upsert(spark, *_inputs(spark, source_dir), table_root(spark, "music_upsert"))
 
 
 def music_star_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage and build the distinct-row star schema; report each table's row count."""
-    return build_star_warehouse(spark, *_inputs(spark, source_dir), output_root(spark, "music_warehouse"))
+    return build_star_warehouse(spark, *_inputs(spark, source_dir), table_root(spark, "music_warehouse"))
 
 
 def music_star_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full reload with the ten quality checks; fails the run when a check fails."""
-    return build_star_reload(spark, *_inputs(spark, source_dir), output_root(spark, "music_reload"))
+    return build_star_reload(spark, *_inputs(spark, source_dir), table_root(spark, "music_reload"))
 
 
 def music_star_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the partitioned Parquet lake and report each table's row count."""
-    return build_star_lake(spark, *_inputs(spark, source_dir), output_root(spark, "music_lake"))
+    return build_star_lake(spark, *_inputs(spark, source_dir), table_root(spark, "music_lake"))
 
 
 def music_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reload the star schema and return the ten-check quality report (without failing)."""
-    store = load_star_reload(spark, *_inputs(spark, source_dir), output_root(spark, "music_reload"))
-    return quality_report(spark, store)
+    """Reload the star schema and return the ten-check quality report; raises once, after writing it, if a check failed."""
+    store = load_star_reload(spark, *_inputs(spark, source_dir), table_root(spark, "music_reload"))
+    report = quality_report(spark, store)
+    raise_on_failure(report)
+    return report
 
 
 def star_constraint_report(spark: SparkSession, source_dir: str) -> DataFrame:

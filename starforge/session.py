@@ -81,6 +81,16 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def table_root(spark: SparkSession, job: str) -> str:
+    """Folder of the tables that ``job`` keeps from run to run.
+
+    With ``starforge.output.dir`` set it is the same for every call, so a job
+    meets the tables of its last run; without it each call gets a fresh one.
+    """
+    base = spark.conf.get(OUTPUT_DIR_SETTING, None)
+    return f"{base.rstrip('/')}/{job}" if base else output_root(spark, job)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the reliable checkpoint folder and return it.
 

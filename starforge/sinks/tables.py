@@ -13,7 +13,8 @@ import hashlib
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,8 +31,25 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@contextmanager
+def _partitions_from_files(spark: SparkSession) -> Iterator[None]:
+    """Tables created meanwhile find their partitions in their folder, not in the catalog."""
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class TableStore:
-    """Named, versioned Parquet tables under ``root``, catalogued in ``database``."""
+    """Named, versioned Parquet tables under ``root``, catalogued in ``database``.
+
+    A published table finds its partitions in the folder of its current
+    version.  A table built by ``replace_partitions`` has a catalog entry for
+    each partition instead, so that single ones can be repointed.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
@@ -53,12 +71,15 @@ class TableStore:
     def read_if_exists(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
-    def location(self, name: str) -> str:
+    def _details(self, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        for r in rows:
-            if r["col_name"] == "Location":
-                return r["data_type"]
-        raise KeyError(name)
+        return {r["col_name"]: r["data_type"] for r in rows}
+
+    def location(self, name: str) -> str:
+        return self._details(name)["Location"]
+
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(self.qualified(name)) if c.isPartition]
 
     def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
                 schema: StructType | None = None) -> str:
@@ -71,22 +92,29 @@ class TableStore:
             df = df.hint("rebalance", *partition_by)
             writer = df.write.mode("errorifexists").partitionBy(*partition_by)
         writer.parquet(version)
-        self._point(name, version, df.schema, partition_by)
-        return version
-
-    def _point(self, name: str, version: str, schema: StructType, partition_by: Sequence[str]) -> None:
         table = self.qualified(name)
+        if self.exists(name) and not self._same_layout(name, df.schema, partition_by):
+            self.drop(name)
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         else:
-            data = [f for f in schema.fields if f.name not in partition_by]
-            parts = [schema[p] for p in partition_by]
-            cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in data + parts)
-            clause = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-            self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{clause} LOCATION '{version}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            with _partitions_from_files(self.spark):
+                self._create(name, version, df.schema, partition_by)
         self.spark.sql(f"REFRESH TABLE {table}")
+        return version
+
+    def _same_layout(self, name: str, schema: StructType, partition_by: Sequence[str]) -> bool:
+        """Whether the catalog entry of ``name`` can serve a version with this schema and these partitions."""
+        kinds = [{f.name: f.dataType.simpleString() for f in s.fields} for s in (self.read(name).schema, schema)]
+        return (kinds[0] == kinds[1] and self.partition_columns(name) == list(partition_by)
+                and "Partition Provider" not in self._details(name))
+
+    def _create(self, name: str, version: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        data = [f for f in schema.fields if f.name not in partition_by]
+        parts = [schema[p] for p in partition_by]
+        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in data + parts)
+        clause = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({cols}) USING parquet{clause} LOCATION '{version}'")
 
     def replace_partitions(self, name: str, df: DataFrame, column: str, values: Sequence[object]) -> str:
         """Replace only the partitions ``column = v`` for ``v`` in ``values`` with the rows of ``df``.
@@ -104,7 +132,9 @@ class TableStore:
         df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(version)
         table = self.qualified(name)
         if not self.exists(name):
-            self._point(name, version, df.schema, [column])
+            self._create(name, version, df.schema, [column])
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            self.spark.sql(f"REFRESH TABLE {table}")
             return version
         for v in values:
             spec = f"PARTITION ({_quote(column)} = '{v}')"
@@ -120,22 +150,32 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {cols} FROM {self.qualified(source)}")
 
     def reset(self, tables: dict[str, StructType]) -> None:
-        """Make each named table current and empty with its declared schema (idempotent)."""
+        """Make each named table current and empty with its declared schema (idempotent).
+
+        A partitioned table keeps those of its partition columns that the schema has.
+        """
         for name, schema in tables.items():
-            self.publish(name, self.spark.createDataFrame([], schema))
+            parts = self.partition_columns(name) if self.exists(name) else []
+            self.publish(name, self.spark.createDataFrame([], schema),
+                         partition_by=[p for p in parts if p in schema.fieldNames()])
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` to table ``name`` by column position, cast to the table's types.
 
-        The appended table is written as a new version, so a failed append
-        leaves the table as it was.
+        Only the new rows are written, as further files of the current version.
+        Spark shows them once all tasks have finished, so an append whose tasks
+        fail leaves the table as it was.
         """
         current = self.read(name)
         fields = current.schema.fields
         if len(df.columns) != len(fields):
             raise ValueError(f"{name} has {len(fields)} columns, the rows have {len(df.columns)}")
         cast = df.select(*[df[c].try_cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields)])
-        return self.publish(name, current.unionByName(cast))
+        parts = self.partition_columns(name)
+        if parts:
+            cast = cast.hint("rebalance", *parts)
+        cast.write.insertInto(self.qualified(name))
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
     def drop(self, name: str) -> None:
         """Forget the catalog entry (files stay where they are)."""

@@ -12,17 +12,21 @@ the final tables equal a batch build over all files.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.functions import epoch_to_timestamp, whole_number
 from starforge.plans import music
+from starforge.session import cut_lineage
 from starforge.sinks import TableStore
 
 #: Day partition of the plays and time tables.
 DATE_COLUMN = "play_date"
-
+#: Day under which plays without a time are stored.
+UNDATED = datetime.date(1970, 1, 1)
 
 
 def _batch_plays(batch: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def _batch_plays(batch: DataFrame, candidates: DataFrame) -> DataFrame:
         start.alias("start_time"), whole_number("userId").alias("user_id"), "level",
         "song_id", "artist_id", F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"), "location", F.col("userAgent").alias("user_agent"),
-        "source_file", F.to_date(start).alias(DATE_COLUMN))
+        "source_file", F.coalesce(F.to_date(start), F.lit(UNDATED)).alias(DATE_COLUMN))
 
 
 def merge_plays(existing: DataFrame | None, fresh: DataFrame, offset: int) -> DataFrame:
@@ -131,7 +135,8 @@ def run_refresh(spark: SparkSession, landing: str, songs: DataFrame, root: str,
     last committed batch ended.
     """
     store = TableStore(spark, root)
-    candidates = music.song_candidates(music.dim_songs(songs), music.dim_artists(songs))
+    # Stored once for all batches of the run.
+    candidates = cut_lineage(music.song_candidates(music.dim_songs(songs), music.dim_artists(songs)))
     stream = (spark.readStream.schema(schemas.LISTEN_LOG).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("recursiveFileLookup", "true").parquet(landing))
     query = (stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(store, df, candidates))

@@ -90,3 +90,10 @@ def test_text_length_counts_code_points(spark):
     from pyspark.sql.types import StringType
     df = spark.createDataFrame([("夜夜空",), ('"quoted"',), ("",)], "s string")
     assert [r[0] for r in df.select(text_length(F.col("s"), StringType())).collect()] == [3, 8, 0]
+
+
+def test_only_plain_decimal_text_is_a_number(spark):
+    from starforge.functions import decimal_number
+    texts = ["1.5", " -2\t", ".5", "7.", "NaN", "12d", "Infinity", "1,5", "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(decimal_number("t").alias("n")).collect()
+    assert [r.n for r in got] == [1.5, -2.0, 0.5, 7.0, *[None] * 6]

@@ -56,6 +56,50 @@ def test_upsert_star_second_batch_updates_level_only(spark, scratch):
     assert sorted(r.songplay_id for r in store.read("songplays").collect()) == [1, 2]
 
 
+def _play(**given):
+    """A made-up log row."""
+    values = dict(artist="A", auth="Logged In", firstName="Ann", gender="F", itemInSession=0, lastName="Lee", length=1.0,
+                  level="free", location="X", method="PUT", page="NextSong", registration=1.0, sessionId=7, song="S",
+                  status=200, ts=1000, userAgent="ua", userId="5", source_file="d1") | given
+    return tuple(values[c] for c in schemas.LISTEN_LOG.fieldNames())
+
+
+def test_upsert_star_keeps_its_tables_between_runs(spark, scratch):
+    # One play has no time; the second run must know it again.
+    plays = [_play(), _play(ts=None, itemInSession=1), _play(ts=2000, itemInSession=2)]
+    spark.createDataFrame(plays[:2], schemas.LISTEN_LOG).write.parquet(f"{scratch}/in/listen_log.parquet")
+    spark.createDataFrame([], schemas.SONG_RECORDS).write.parquet(f"{scratch}/in/song_records.parquet")
+    spark.conf.set("starforge.output.dir", f"{scratch}/out")
+    try:
+        runs = [music_star.music_star_upsert(spark, f"{scratch}/in").collect() for _ in range(2)]
+        spark.createDataFrame(plays[2:], schemas.LISTEN_LOG).write.mode("append").parquet(f"{scratch}/in/listen_log.parquet")
+        runs.append(music_star.music_star_upsert(spark, f"{scratch}/in").collect())
+    finally:
+        spark.conf.unset("starforge.output.dir")
+    assert [{r.table_name: r.row_count for r in run}["songplays"] for run in runs] == [2, 2, 3]
+    stored = TableStore(spark, f"{scratch}/out/music_upsert").read("songplays").collect()
+    assert sorted(r.songplay_id for r in stored) == [1, 2, 3]
+
+
+def test_refresh_takes_plays_without_a_time(spark, scratch):
+    from starforge.streaming.music_refresh import final_plays, final_time, run_refresh
+    songs = spark.createDataFrame([], schemas.SONG_RECORDS)
+    for item in (1, 2):
+        rows = [_play(), _play(ts=None, itemInSession=1), _play(ts=None, itemInSession=item)]
+        spark.createDataFrame(rows, schemas.LISTEN_LOG).write.mode("append").parquet(f"{scratch}/landing")
+        store = run_refresh(spark, f"{scratch}/landing", songs, f"{scratch}/out")
+    assert sorted(((r.start_time is None, r.item_in_session) for r in final_plays(store).collect())) == [(False, 0), (True, 1), (True, 2)]
+    assert final_time(store).count() == 1
+
+
+def test_smaller_lake_leaves_nothing_of_the_larger_one(spark, scratch):
+    log = spark.createDataFrame([_play()], schemas.LISTEN_LOG)
+    songs = [(f"S{i}", 1, f"A{i}", None, None, "", "A", "S", 1.0, 2000 + i, "f") for i in range(3)]
+    for n in (3, 1):
+        built = music_star.build_star_lake(spark, spark.createDataFrame(songs[:n], schemas.SONG_RECORDS), log, scratch)
+        assert {r.table_name: r.row_count for r in built.collect()}["songs"] == n
+
+
 def test_reload_fails_after_writing_the_report(spark, scratch):
     # Made-up play without a user id: the users table then holds a null key.
     cols = schemas.LISTEN_LOG.fieldNames()

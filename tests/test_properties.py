@@ -94,7 +94,7 @@ def empty_inputs(spark, tmp_path_factory):
 
 EMPTY_QUERIES = ["fact_songplays", "dim_users", "session_summary", "user_level_history", "top_songs_by_day",
                  "artist_identity_clusters", "approx_play_length_quantiles", "history_song_listeners",
-                 "fact_arrivals_airlines", "visitors_correlation", "decode_arrival_labels"]
+                 "fact_arrivals_airlines", "decode_arrival_labels"]
 
 
 @pytest.mark.parametrize("name", EMPTY_QUERIES)
@@ -104,6 +104,12 @@ def test_queries_on_empty_inputs(spark, empty_inputs, name):
     assert fn(spark, empty_inputs).count() == 0
 
 
+def test_every_race_has_a_row_without_any_state(spark, empty_inputs):
+    from starforge.plans import arrivals_jobs
+    rows = arrivals_jobs.visitors_correlation(spark, empty_inputs).collect()
+    assert len({r.race for r in rows}) == len(rows) == 5 and all((r.states, r.correlation) == (0, None) for r in rows)
+
+
 def test_profiles_on_empty_inputs(spark, empty_inputs):
     from starforge.plans import music_queries
     rows = music_queries.log_field_profile(spark, empty_inputs).collect()

@@ -103,6 +103,24 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
     assert [r.x for r in store.read("t").collect()] == [5]
 
 
+def test_partitioned_tables_replace_append_and_reset(spark, scratch):
+    store = TableStore(spark, scratch)
+
+    def rows():
+        return sorted(map(tuple, store.read("t").select("v", "p").collect()), key=str)
+    store.publish("t", spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "v int, p string"), partition_by=["p"])
+    assert rows() == [(1, "a"), (2, "b"), (3, None)]
+    store.publish("t", spark.createDataFrame([(4, "a")], "v int, p string"), partition_by=["p"])
+    assert rows() == [(4, "a")]
+    store.append("t", spark.createDataFrame([(5, "c"), (6, "a")], "v int, p string"))
+    assert rows() == [(4, "a"), (5, "c"), (6, "a")]
+    store.reset({"t": StructType.fromDDL("v INT, p STRING")})
+    assert rows() == [] and store.partition_columns("t") == ["p"]
+    store.publish("t", spark.createDataFrame([(7, "x")], "v bigint, p string"))
+    assert rows() == [(7, "x")] and store.partition_columns("t") == []
+    assert spark.conf.get("spark.sql.hive.manageFilesourcePartitions") == "true"
+
+
 def test_stage_json_auto_matches_names_and_casts(spark, scratch):
     from starforge.sources import stage_json_auto
     _write(f"{scratch}/auto.json", json.dumps({"userId": "39", "UserId": "x", "length": "12.5", "ts": "oops"}))
