@@ -170,7 +170,11 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int, bands:
 
 
 def _index(docs: DataFrame, width: int, percent: int, tokens: np.ndarray, words: np.ndarray) -> DataFrame:
-    """Index entries shared by two or more distinct texts: ``entry, node``."""
+    """Index entries shared by two or more distinct texts: ``entry, node``.
+
+    Similar texts share many entries, so entries found in exactly the same
+    texts, told by sums of hashes, are kept as one.
+    """
     bands = size_bands(percent)
     mean = tokens.mean()
     often = tokens > mean + 6 * np.sqrt(mean) + 20
@@ -202,8 +206,12 @@ def _index(docs: DataFrame, width: int, percent: int, tokens: np.ndarray, words:
 
     entries = docs.mapInArrow(run, "entry long, node long")
     same = Window.partitionBy("entry")
-    shared = entries.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-    return shared.where("low <> high").select("entry", "node", "low").distinct()
+    # Each text adds all its entries equally often, so repeated texts change the sums of all alike.  31 bits a
+    # hash keep a sum in range for four billion rows.
+    bits = F.xxhash64("node")
+    owners = [F.min("node"), F.max("node"), F.sum(F.shiftrightunsigned(bits, 33)), F.sum(bits.bitwiseAND(F.lit((1 << 31) - 1)))]
+    shared = entries.select("node", *[o.over(same).alias(f"o{i}") for i, o in enumerate(owners)]).where("o0 <> o1")
+    return shared.select(F.xxhash64("o0", "o1", "o2", "o3").alias("entry"), "node").distinct()
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int, small: int = 2_000_000) -> DataFrame:
