@@ -15,6 +15,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -126,7 +127,7 @@ def _measure(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray, np.nda
     measured = cut_lineage(docs.mapInArrow(run, f"{kinds}, block int, counts binary"))
     tallies = measured.where("block IS NOT NULL").select("block", "counts")
     tables = np.zeros((2 * size // block, block), np.int64)
-    for row in tallies.repartition("block").mapInPandas(add, "block int, counts binary").toLocalIterator():
+    for row in tallies.repartition("block").mapInPandas(add, "block int, counts binary").collect():
         tables[row["block"]] += np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
     return measured.where("node IS NOT NULL").drop("block", "counts").dropDuplicates(["node"]), *tables.reshape(2, size)
 
@@ -252,6 +253,34 @@ def _may_link(percent: int) -> Column:
     return (100 * x >= percent * y) & (100 * y >= percent * x) & (_differing() * (100 + percent) <= (x + y) * (100 - percent))
 
 
+def _placed(nodes: DataFrame, moved: DataFrame | None) -> DataFrame:
+    """Add the ``class`` of every ``node``: that in ``moved``, else the node itself."""
+    if moved is None:
+        return nodes.withColumn("class", F.col("node"))
+    return nodes.join(moved, "node", "left").withColumn("class", F.coalesce("class", "node"))
+
+
+def _merge(links: DataFrame, moved: DataFrame | None) -> DataFrame:
+    """Classes after the links ``a, b``: ``node, class`` of every node that isn't its own class.
+
+    Every linked class hangs on its smallest neighbour and moves up to four
+    steps from there.  One that doesn't reach an end of its chain stays as it
+    is; finer classes cost comparisons later, but never a link.
+    """
+    ends = _placed(_placed(links.withColumnRenamed("a", "node"), moved).select(F.col("class").alias("x"), F.col("b").alias("node")), moved)
+    joined = ends.select(F.greatest("x", "class").alias("n"), F.least("x", "class").alias("up")).where("n <> up")
+    steps = hung = cut_lineage(joined.groupBy("n").agg(F.min("up").alias("up")))
+    for _ in range(2):
+        further = steps.select(F.col("n").alias("up"), F.col("up").alias("next"))
+        steps = steps.join(further, "up", "left").select("n", F.coalesce("next", "up").alias("up"))
+    steps = steps.join(hung.select(F.col("n").alias("up")), "up", "left_anti")
+    if moved is None:
+        return cut_lineage(steps.select(F.col("n").alias("node"), F.col("up").alias("class")))
+    steps = cut_lineage(steps)
+    carried = moved.join(steps.withColumnRenamed("n", "class"), "class", "left").select("node", F.coalesce("up", "class").alias("class"))
+    return cut_lineage(carried.union(steps.select("n", "up")))
+
+
 def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Classes of similar distinct texts: ``node`` (see :func:`text_key`), ``size`` of its set, ``component``.
 
@@ -265,32 +294,32 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     docs = docs.select(text_key(F.col("text")).alias("node"), "text")
     sizes, tokens, words = _measure(docs, width)
-    measured = sizes.select("node", "size", *SKETCH)
     index = cut_lineage(_index(docs, width, percent, tokens, words))
+    measured = cut_lineage(sizes.join(index.select("node"), "node", "left_semi"))
 
-    links, classes = None, measured.select("node", F.col("node").alias("class"))
+    links, total, moved = [], 0, None
     while True:
-        placed = index.select("entry", "node").join(classes, "node")
+        placed = _placed(index, moved)
         here = F.struct("class", "node")
         ends = placed.groupBy("entry").agg(F.min(here).alias("lo"), F.max(here).alias("hi")).where("lo.class <> hi.class")
         far = F.when(F.col("class") == F.col("lo.class"), F.col("hi.node")).otherwise(F.col("lo.node"))
         offers = placed.join(ends, "entry").select("node", far.alias("other")).distinct().join(measured, "node").alias("x")
         offers = offers.join(measured.alias("y"), F.col("x.other") == F.col("y.node")).where(_may_link(percent))
         nearest = offers.groupBy(F.col("x.node").alias("a")).agg(F.min(F.struct(_differing(), "x.other")).alias("best"))
-        new = cut_lineage(_confirm(cut_lineage(nearest.select("a", F.col("best.other").alias("b"))), docs, width, percent))
-        links = new if links is None else cut_lineage(links.union(new))
-        last = 10 * new.count() <= links.count()
-        found = link_components(links).withColumnRenamed("component", "class")
-        classes = cut_lineage(measured.select("node").join(found, "node", "left").select("node", F.coalesce("class", "node").alias("class")))
-        if last:
+        links.append(cut_lineage(_confirm(cut_lineage(nearest.select("a", F.col("best.other").alias("b"))), docs, width, percent)))
+        added = links[-1].count()
+        total += added
+        if added:
+            moved = _merge(links[-1], moved)
+        if 10 * added <= total:
             break
 
-    placed = index.select("entry", "node").join(classes, "node")
+    placed = _placed(index, moved)
     mixed = placed.groupBy("entry").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
     placed = placed.join(mixed, "entry", "left_semi").join(measured, "node")
     rest = placed.alias("x").join(placed.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _may_link(percent))
     rest = cut_lineage(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    classes = link_components(links.union(_confirm(rest, docs, width, percent)))
+    classes = link_components(reduce(DataFrame.union, [*links, _confirm(rest, docs, width, percent)]))
     return sizes.join(classes, "node", "left").select("node", "size", F.coalesce("component", "node").alias("component"))
 
 
