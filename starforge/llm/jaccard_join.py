@@ -260,6 +260,14 @@ def _placed(nodes: DataFrame, moved: DataFrame | None) -> DataFrame:
     return nodes.join(moved, "node", "left").withColumn("class", F.coalesce("class", "node"))
 
 
+def _untried(pairs: DataFrame, tried: list[DataFrame]) -> DataFrame:
+    """The ``pairs`` of ``node`` and ``other`` that were not compared before, in either order."""
+    if not tried:
+        return pairs
+    known = reduce(DataFrame.union, tried).select(F.col("a").alias("_a"), F.col("b").alias("_b"))
+    return pairs.join(known, (F.least("node", "other") == F.col("_a")) & (F.greatest("node", "other") == F.col("_b")), "left_anti")
+
+
 def _merge(links: DataFrame, moved: DataFrame | None) -> DataFrame:
     """Classes after the links ``a, b``: ``node, class`` of every node that isn't its own class.
 
@@ -297,16 +305,17 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     index = cut_lineage(_index(docs, width, percent, tokens, words))
     measured = cut_lineage(sizes.join(index.select("node"), "node", "left_semi"))
 
-    links, total, moved = [], 0, None
+    tried, links, total, moved = [], [], 0, None
     while True:
         placed = _placed(index, moved)
         here = F.struct("class", "node")
         ends = placed.groupBy("entry").agg(F.min(here).alias("lo"), F.max(here).alias("hi")).where("lo.class <> hi.class")
         far = F.when(F.col("class") == F.col("lo.class"), F.col("hi.node")).otherwise(F.col("lo.node"))
-        offers = placed.join(ends, "entry").select("node", far.alias("other")).distinct().join(measured, "node").alias("x")
+        offers = _untried(placed.join(ends, "entry").select("node", far.alias("other")).distinct(), tried).join(measured, "node").alias("x")
         offers = offers.join(measured.alias("y"), F.col("x.other") == F.col("y.node")).where(_may_link(percent))
-        nearest = offers.groupBy(F.col("x.node").alias("a")).agg(F.min(F.struct(_differing(), "x.other")).alias("best"))
-        links.append(cut_lineage(_confirm(cut_lineage(nearest.select("a", F.col("best.other").alias("b"))), docs, width, percent)))
+        nearest = offers.groupBy("x.node").agg(F.min(F.struct(_differing(), "x.other")).alias("best"))
+        tried.append(cut_lineage(nearest.select(F.least("node", "best.other").alias("a"), F.greatest("node", "best.other").alias("b")).distinct()))
+        links.append(cut_lineage(_confirm(tried[-1], docs, width, percent)))
         added = links[-1].count()
         total += added
         if added:
@@ -318,7 +327,8 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     mixed = placed.groupBy("entry").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
     placed = placed.join(mixed, "entry", "left_semi").join(measured, "node")
     rest = placed.alias("x").join(placed.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _may_link(percent))
-    rest = cut_lineage(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    rest = rest.select(F.least("x.node", "y.node").alias("node"), F.greatest("x.node", "y.node").alias("other")).distinct()
+    rest = cut_lineage(_untried(rest, tried).toDF("a", "b"))
     classes = link_components(reduce(DataFrame.union, [*links, _confirm(rest, docs, width, percent)]))
     return sizes.join(classes, "node", "left").select("node", "size", F.coalesce("component", "node").alias("component"))
 
