@@ -32,7 +32,7 @@ from starforge.session import cut_lineage
 #: Shingles and words are counted in 2 ** CLASS_BITS hash classes each: 8 MB a table, whatever the corpus.
 CLASS_BITS = 20
 #: 64-bit words of a set's parity sketch.
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
