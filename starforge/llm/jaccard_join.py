@@ -52,7 +52,7 @@ def shingles(texts: list[str], width: int) -> Iterator[tuple[np.ndarray, np.ndar
     begins, ends = edges[::2], edges[1::2]
     words = _hashes(symbols, begins, ends - begins)
     chained = np.zeros(len(words), np.uint64)
-    for i in range(width):
+    for i in range(min(width, len(words))):
         chained[:len(words) - i] = mix(chained[:len(words) - i] * np.uint64(3) + words[i:])
     upto = np.searchsorted(begins, np.cumsum([len(c) + 1 for c in coded])).tolist()
     for first, last in zip([0, *upto], upto, strict=False):

@@ -118,6 +118,12 @@ def test_similar_documents_match_brute_force(docs):
     assert len(kept) == len(set(kept)) and {0, 1, 2, 8, None} <= set(kept) and not set(range(9, 18)) & set(kept)
 
 
+@pytest.mark.parametrize("text", ["one", "one two", "one two three"])
+def test_a_partition_may_hold_fewer_words_than_a_shingle(spark, text):
+    docs = spark.createDataFrame([(1, text, "")], DOCS).coalesce(1)
+    assert [r.text for r in drop_near_duplicates(docs, width=5).collect()] == [text]
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 64))
