@@ -148,6 +148,21 @@ def test_article_text_without_its_surroundings(spark):
     assert (got[9].text, got[10].n_chars, got[3].n_chars) == ("", 0, len(got[3].text))
 
 
+def article_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"http://h.org/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Head {0}</h1><p>Lead {0}</p><div class=body><p>{1}</p></div></article>",
+    "<article><header class=entry-header><h1>Head {0}</h1></header><p>Lead {0}</p><div><p>{1}</p></div></article>",
+    "<h1>Head {0}</h1><main><p>Lead {0}</p><div class=body><p>{1}</p></div></main>"])
+def test_titles_and_leads_belong_to_the_article(spark, page):
+    texts = [" ".join(words(random.Random(i), 60)) for i in range(4)]
+    pages = [f"<html><body><nav>Menu</nav>{page.format(i, t)}<footer>end</footer>" for i, t in enumerate(texts)]
+    assert article_texts(spark, pages) == [f"Head {i}\n\nLead {i}\n\n{t}" for i, t in enumerate(texts)]
+
+
 def test_quality_scores_hold_on_unseen_text(spark):
     rng = random.Random(1)
     made = [(" ".join(words(rng, 80)) if q else " ".join(w + "!!$" for w in words(rng, 80)), q) for q in (0, 1) * 60]
