@@ -163,6 +163,17 @@ def test_titles_and_leads_belong_to_the_article(spark, page):
     assert article_texts(spark, pages) == [f"Head {i}\n\nLead {i}\n\n{t}" for i, t in enumerate(texts)]
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='page has-sidebar'><p>{0}</p><div class=sidebar>side</div>",
+    "<head><title>t</title><body><form id=aspnetForm><div class=menu>m</div><p>{0}</p></form>",
+    "<body><div class='content with-sidebar'><p>{0}</p></div><div id=comments>{0} {0} no</div>",
+    "<body><main class=widget><p>{0}</p></main><form>Search</form>",
+    "<body><article class='post social'><p>{0}</p></article>"])
+def test_a_marked_element_may_hold_the_whole_page(spark, page):
+    texts = [" ".join(words(random.Random(i), 60)) for i in range(4)]
+    assert article_texts(spark, [f"<html>{page.format(t)}" for t in texts]) == texts
+
+
 def test_quality_scores_hold_on_unseen_text(spark):
     rng = random.Random(1)
     made = [(" ".join(words(rng, 80)) if q else " ".join(w + "!!$" for w in words(rng, 80)), q) for q in (0, 1) * 60]
