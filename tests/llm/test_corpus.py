@@ -174,6 +174,16 @@ def test_a_marked_element_may_hold_the_whole_page(spark, page):
     assert article_texts(spark, [f"<html>{page.format(t)}" for t in texts]) == texts
 
 
+def test_text_that_recurs_around_the_varying_slots_is_left_out(spark):
+    texts = [" ".join(words(random.Random(i), 60)) for i in range(5)]
+    page = ("<body><p>Read our terms.</p><div class=text><h2>Part {1}</h2><p>{0}</p><h3>Method</h3><p class=notice>Note {1}</p>"
+            "<ul class=comments><li>no {1}</ul><p>Last {1}</p></div><p>All rights reserved.</p>")
+    pages = [page.format(t, i) for i, t in enumerate(texts)]
+    own = [f"Part {i}\n\n{t}\n\nMethod\n\nLast {i}" for i, t in enumerate(texts)]
+    assert article_texts(spark, pages) == own
+    assert all(own[0] in text for text in article_texts(spark, [pages[0]] * 4))
+
+
 def test_quality_scores_hold_on_unseen_text(spark):
     rng = random.Random(1)
     made = [(" ".join(words(rng, 80)) if q else " ".join(w + "!!$" for w in words(rng, 80)), q) for q in (0, 1) * 60]
