@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +14,18 @@ from starforge.llm.common import source_table
 #: Which words a seed reads (1) and ignores (0).  Any 14 words with two
 #: substitutions, wherever they fall, still hold an intact seed of one mask.
 MASKS = ("11111", "1110011", "10011011")
+#: Letters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of a text's words: runs of letters and digits, in lower case."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Hashes of a text's words: runs of letters and digits, in lower case, and single letters of scripts without spaces."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $1 ")
+    words = F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
+def _seeds(texts: DataFrame, masks: Sequence[str] = MASKS) -> DataFrame:
     """Seeds of ``words`` in place of that column: ``seed``, and ``at``, its first word.
 
     The generators, the hashes and the join that follows compile to one loop
@@ -32,7 +36,7 @@ def _seeds(texts: DataFrame) -> DataFrame:
     word = lambda i: F.get("words", F.col("at") + i)
     seeds = [F.when(word(len(mask) - 1).isNotNull(),
                     F.xxhash64(F.lit(mask), *[word(i) for i, read in enumerate(mask) if read == "1"]))
-             for mask in MASKS]
+             for mask in masks]
     return placed.select("*", F.explode(F.array(*seeds)).alias("seed")).drop("words", "_word").where("seed IS NOT NULL")
 
 
@@ -45,8 +49,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
     at least ``min_match`` of the words agree in place.  ``match`` is the best
     agreement of the pair and ``word`` the document's first word of an overlap.
 
-    Letter case and punctuation don't matter.  Null and empty texts, and items
-    of fewer than five words, match nothing.  Rows that share a key share their
+    Letter case and punctuation don't matter.  Items of fewer than five words
+    are found where all their words follow each other.  Null and empty texts
+    match nothing.  Rows that share a key share their
     result; a null key is kept as one.  Other columns are not read.
 
     The corpus is not shuffled to find seeds: those of the benchmark are
@@ -56,9 +61,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - (window - 7) // 2, F.col("n_words") - window))
-    seeds = _seeds(items).select("seed", "item_id", "at", start.alias("start")).distinct()
+    short = {r["n_words"]: "1" * r["n_words"] for r in items.where("n_words BETWEEN 1 AND 4").select("n_words").distinct().collect()}
+    seeds = reduce(DataFrame.union, [_seeds(items), *[_seeds(items.where(F.col("n_words") == n), [mask]) for n, mask in short.items()]])
+    seeds = seeds.select("seed", "item_id", "at", start.alias("start")).distinct()
     blocks = max(1, math.ceil(seeds.count() / block_seeds))
-    corpus = _seeds(docs.select(F.col(key).alias("_key"), word_hashes(F.col("text")).alias("words")))
+    corpus = _seeds(docs.select(F.col(key).alias("_key"), word_hashes(F.col("text")).alias("words")), [*MASKS, *short.values()])
     found = []
     for block in range(blocks):
         part = seeds.where(F.pmod("seed", F.lit(blocks)) == block).withColumnRenamed("at", "item_at")

@@ -101,6 +101,12 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert sorted((r.doc_id, r.text is None) for r in drop_contaminated(docs, benchmark).collect()) == [(1, False), (3, False), (4, True)]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    rows = [(1, "so: What is LOVE? Well", ""), (2, "is what love", ""), (3, "昨日、水は何度で沸騰しますかと聞いた", ""), (4, "เขาถามว่าน้ำเดือดที่กี่องศา", ""), (5, "水は冷たい", "")]
+    benchmark = spark.createDataFrame([(7, "What is love?"), (8, "水は何度で沸騰しますか"), (9, "น้ำเดือดที่กี่องศา"), (10, " ")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_passages(spark.createDataFrame(rows, DOCS), benchmark).collect()} == {(1, 7), (3, 8), (4, 9)}
+
+
 def test_similar_documents_match_brute_force(docs):
     rows = docs.collect()
     split = [tuple((r.text or "").split()) for r in rows]
