@@ -1,9 +1,9 @@
 """Writes web pages as WARC archives that are the same on every run, and reads them back.
 
-The records are sorted, compressed one by one and dealt to files by the
-compressed bytes before them, so neither the number of tasks nor a retry
-changes a file.  A file gets its name only when it is complete, and counts
-only once the manifest, written last, lists it.
+Records are sorted, and a file ends where the compressed bytes before a record
+pass the next multiple of a given size, so neither the number of tasks nor a
+retry changes a file.  A file gets its name only when it is complete, and
+counts only once the manifest, written last, lists it.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ import base64
 import hashlib
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,11 @@ from starforge.session import cut_lineage, output_root
 
 MANIFEST = "name string, records long, bytes long, sha256 string, first_page_id long, last_page_id long"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-_FRAME = "part int, place long, page_id long, size long, member binary"
+_WEIGHT = "page_id long, url string, digest binary, bytes long, weight long"
+#: Pages are stored in this order.
+_ORDER = ["page_id", "url", "digest"]
+#: Compressed bytes of a record's headers, about.
+_HEADERS = 500
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 #: Rows are passed to Spark once they hold this many bytes.
@@ -70,40 +76,28 @@ def _member(fields: list[tuple[str, str]], block: bytes) -> bytes:
     return packer.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def _framer(captured: str):
-    """Turns sorted pages into compressed records, each with its place among the bytes of its task."""
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each payload's size, and its size compressed."""
+    for batch in batches:
+        payloads = batch.column("payload")
+        packed = pa.array([len(zlib.compress(p.as_py(), 6)) for p in payloads], pa.int64())
+        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in _ORDER], pc.binary_length(payloads).cast(pa.int64()), packed],
+                                         [*_ORDER, "bytes", "weight"])
 
-    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, place = TaskContext.get().partitionId(), 0
-        last = first = None
-        copy, rows, held = 0, [], 0
-        for batch in batches:
-            for page_id, url, digest, payload, first_id, first_url in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                if (page_id, url, digest) != last:
-                    last, first, copy = (page_id, url, digest), None, 0
-                if payload is None:
-                    first = (first_id, first_url)
-                    continue
-                block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-                revisit = first is not None and (copy > 0 or first != (page_id, url))
-                fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", _record_id(page_id, url, digest, copy)),
-                          ("WARC-Date", captured), ("WARC-Target-URI", _target(url)), ("WARC-Payload-Digest", _labelled(digest))]
-                if revisit:
-                    fields += [("WARC-Profile", _PROFILE), ("WARC-Refers-To", _record_id(first[0], first[1], digest, 0)),
-                               ("WARC-Refers-To-Target-URI", _target(first[1])), ("WARC-Refers-To-Date", captured)]
-                else:
-                    block += payload
-                fields += [("WARC-Block-Digest", _labelled(hashlib.sha1(block).digest())), ("Content-Type", "application/http;msgtype=response")]
-                member = _member(fields, block)
-                rows.append((part, place, page_id, len(member), member))
-                copy, place, held = copy + 1, place + len(member), held + len(member)
-                if held > _BATCH_BYTES:
-                    yield _batch(rows, _FRAME)
-                    rows, held = [], 0
-        if rows:
-            yield _batch(rows, _FRAME)
 
-    return frame
+def _record(page_id: int | None, url: str | None, digest: bytes, payload: bytes, copy: int, first: tuple | None, captured: str) -> bytes:
+    """The page as a compressed record: a revisit if ``first``, the page that holds its payload, is another one or an earlier copy."""
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    revisit = first is not None and (copy > 0 or first != (page_id, url))
+    fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", _record_id(page_id, url, digest, copy)),
+              ("WARC-Date", captured), ("WARC-Target-URI", _target(url)), ("WARC-Payload-Digest", _labelled(digest))]
+    if revisit:
+        fields += [("WARC-Profile", _PROFILE), ("WARC-Refers-To", _record_id(first[0], first[1], digest, 0)),
+                   ("WARC-Refers-To-Target-URI", _target(first[1])), ("WARC-Refers-To-Date", captured)]
+    else:
+        block += payload
+    fields += [("WARC-Block-Digest", _labelled(hashlib.sha1(block).digest())), ("Content-Type", "application/http;msgtype=response")]
+    return _member(fields, block)
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -113,42 +107,79 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
                                       [name for name, _ in fields])
 
 
-def _file_writer(root: str, captured: str):
-    """Writes each file of a task under a temporary name, renames it and yields its line of the manifest."""
+class _File:
+    """A file of the archive that is being written under a temporary name."""
 
+    def __init__(self, files: fs.FileSystem, base: str, number: int, captured: str) -> None:
+        self.files, self.name = files, f"pages-{number:08d}.warc.gz"
+        self.unfinished, self.path = f"{base}/unfinished/{self.name}.{uuid.uuid4().hex}", f"{base}/{self.name}"
+        self.stream = files.open_output_stream(self.unfinished, compression=None)
+        self.pages, self.size, self.total = [], 0, hashlib.sha256()
+        self.write(_member([("WARC-Type", "warcinfo"), ("WARC-Record-ID", _record_id(None, self.name)), ("WARC-Date", captured),
+                            ("WARC-Filename", self.name), ("Content-Type", "application/warc-fields")], b"format: WARC File Format 1.1\r\n"))
+        self.records = 0
+
+    def write(self, member: bytes) -> None:
+        self.stream.write(member)
+        self.total.update(member)
+        self.size += len(member)
+
+    def add(self, page_id: int | None, member: bytes) -> None:
+        self.write(member)
+        self.records += 1
+        self.pages = [self.pages[0] if self.pages else page_id, page_id]
+
+    def finish(self) -> pa.RecordBatch:
+        """Give the complete file its name; returns its line of the manifest."""
+        self.stream.close()
+        self.files.move(self.unfinished, self.path)
+        return _batch([(self.name, self.records, self.size, self.total.hexdigest(), *self.pages)], MANIFEST)
+
+
+def _file_writer(root: str, captured: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _folder(root)
         files.create_dir(f"{base}/unfinished", recursive=True)
-        number = stream = None
-
-        def finish() -> pa.RecordBatch:
-            stream.close()
-            files.move(unfinished, f"{base}/{name}")
-            return _batch([(name, records, size, total.hexdigest(), first, page_id)], MANIFEST)
-
+        number = file = last = first = None
+        copy = 0
         for batch in batches:
-            for new, page_id_next, member in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for i in range(len(batch)):
+                new, page_id, url, digest, payload, first_id, first_url = (c[i].as_py() for c in batch.columns)
                 if new != number:
-                    if stream:
-                        yield finish()
-                    number, name, first, records, size, total = new, f"pages-{new:08d}.warc.gz", page_id_next, 0, 0, hashlib.sha256()
-                    unfinished = f"{base}/unfinished/{name}.{uuid.uuid4().hex}"
-                    stream = files.open_output_stream(unfinished, compression=None)
-                    about = _member([("WARC-Type", "warcinfo"), ("WARC-Record-ID", _record_id(None, name)), ("WARC-Date", captured),
-                                     ("WARC-Filename", name), ("Content-Type", "application/warc-fields")], b"format: WARC File Format 1.1\r\n")
-                    stream.write(about)
-                    total.update(about)
-                    size += len(about)
-                stream.write(member)
-                total.update(member)
-                page_id, records, size = page_id_next, records + 1, size + len(member)
-        if stream:
-            yield finish()
+                    if file:
+                        yield file.finish()
+                    number, file = new, _File(files, base, new, captured)
+                if (page_id, url, digest) != last:
+                    last, first, copy = (page_id, url, digest), None, 0
+                if payload is None:
+                    first = (first_id, first_url)
+                else:
+                    file.add(page_id, _record(page_id, url, digest, payload, copy, first, captured))
+                    copy += 1
+        if file:
+            yield file.finish()
 
     return write
 
 
-def write_archives(pages: DataFrame, root: str, file_bytes: int = 1 << 28, captured: str = "1970-01-01T00:00:00Z",
+def _rank(page_id: int | None, url: str | None, digest: bytes) -> tuple:
+    """Sorts as Spark sorts the three columns."""
+    return page_id is not None, page_id or 0, url is not None, url or "", digest
+
+
+def _first_pages(sized: DataFrame, file_bytes: int) -> list[tuple]:
+    """The first page of each file, in order: a row for every ``file_bytes`` of compressed pages."""
+    parts = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(sized.select(*_ORDER, "weight").repartitionByRange(parts, *_ORDER).withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = ranged.groupBy("part").agg(F.sum("weight").alias("all")).select("part", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("begin"))
+    before = Window.partitionBy("part").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn("before", F.coalesce(F.sum("weight").over(before), F.lit(0))).join(F.broadcast(begins), "part")
+    files = placed.groupBy(F.floor((F.col("begin") + F.col("before")) / file_bytes).alias("file")).agg(F.min(F.struct(*_ORDER)).alias("first"))
+    return sorted(_rank(*r["first"]) for r in files.select("first").collect())
+
+
+def write_archives(pages: DataFrame, root: str, file_bytes: int = 1 << 26, captured: str = "1970-01-01T00:00:00Z",
                    smallest_revisit: int = 1000) -> DataFrame:
     """Write ``page_id, url, html`` as WARC files of about ``file_bytes`` in the new folder ``root``; returns the manifest.
 
@@ -167,23 +198,26 @@ def write_archives(pages: DataFrame, root: str, file_bytes: int = 1 << 28, captu
     spark = pages.sparkSession
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.select("page_id", "url", F.unhex(F.sha1("payload")).alias("digest"), "payload")
-    large = rows.where(F.octet_length("payload") >= smallest_revisit).select("page_id", "url", "digest")
-    repeated = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    weights = cut_lineage(rows.mapInArrow(_weigh, _WEIGHT))
+    repeated = weights.where(F.col("bytes") >= smallest_revisit).groupBy("digest").agg(
+        F.max(F.struct("page_id", "url")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Stored before the join, so that Spark can split the pages of a very common payload.
-    notes = large.join(cut_lineage(repeated.select("digest", "first")), "digest").select(
-        "page_id", "url", "digest", F.lit(None).cast("binary").alias("payload"), F.col("first.page_id").alias("first_id"), F.col("first.url").alias("first_url"))
+    sized = weights.join(cut_lineage(repeated.select("digest", "first")), "digest", "left")
+    again = F.col("first").isNotNull() & ~F.struct("page_id", "url").eqNullSafe(F.col("first"))
+    firsts = _first_pages(sized.withColumn("weight", F.lit(_HEADERS) + F.when(again, 0).otherwise(F.col("weight"))), file_bytes)
+
+    def file_of(page_id: pd.Series, url: pd.Series, digest: pd.Series) -> pd.Series:
+        # Numbers come as text, since pandas would round large ones beside a null.
+        return pd.Series([bisect_right(firsts, _rank(p and int(p), u, d)) - 1 for p, u, d in zip(page_id, url, digest, strict=True)])
+
     # The note that a payload is repeated is sorted right before its page: payloads are shuffled once and never joined.
+    notes = sized.where("first IS NOT NULL").select(*_ORDER, F.lit(None).cast("binary").alias("payload"), F.col("first.page_id").alias("first_id"),
+                                                    F.col("first.url").alias("first_url"))
     both = rows.withColumns({"first_id": F.lit(None).cast("long"), "first_url": F.lit(None).cast("string")}).unionByName(notes)
-    order = ["page_id", "url", "digest"]
+    dealt = both.select(F.pandas_udf(file_of, "long")(F.col("page_id").cast("string"), "url", "digest").alias("file"), *both.columns)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = both.repartitionByRange(parts, *order).sortWithinPartitions(*order, F.col("payload").isNotNull())
-    frames = cut_lineage(ranged.mapInArrow(_framer(captured), _FRAME))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each task of the sort.
-    begins = frames.groupBy("part").agg(F.sum("size").alias("bytes")).select("part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("begin"))
-    placed = frames.join(F.broadcast(begins), "part").withColumn("at", F.col("begin") + F.col("place"))
-    files = placed.select(F.floor(F.col("at") / file_bytes).alias("file"), "page_id", "member", "at").repartition(parts, "file").sortWithinPartitions("file", "at")
-    files.select("file", "page_id", "member").mapInArrow(_file_writer(root, captured), MANIFEST).write.parquet(f"{root}/manifest")
+    ordered = dealt.repartition(parts, "file").sortWithinPartitions("file", *_ORDER, F.col("payload").isNotNull())
+    ordered.mapInArrow(_file_writer(root, captured), MANIFEST).write.parquet(f"{root}/manifest")
     return read_manifest(spark, root)
 
 
