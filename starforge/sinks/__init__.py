@@ -4,19 +4,18 @@ from starforge.sinks.files import (
     read_csv_export,
     write_csv,
     write_jdbc,
-    write_keyed_table,
     write_parquet,
     write_partitioned,
     write_single_csv,
 )
-from starforge.sinks.tables import TableStore
+from starforge.sinks.tables import Keyed, TableStore
 
 __all__ = [
+    "Keyed",
     "TableStore",
     "read_csv_export",
     "write_csv",
     "write_jdbc",
-    "write_keyed_table",
     "write_parquet",
     "write_partitioned",
     "write_single_csv",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -161,12 +162,29 @@ def test_keyed_tables_last_write_wins_and_prune(spark, sf0001, scratch):
     assert counts["session_history"] == len(rows.drop_duplicates(["sessionId", "itemInSession"]))
     assert counts["song_history"] == len(rows.dropna(subset=["userId"]).drop_duplicates(["song", "userId"]))
     p = history.default_parameters(log)
-    found = history.lookup_by_key(spark, scratch, "user_history", user_id=p["user_id"], session_id=p["session_id"])
-    assert "SelectedBucketsCount: 1 out of 4" in found._jdf.queryExecution().executedPlan().toString()
     direct = history.user_session(log, p["user_id"], p["session_id"])
+    # Only the bucket of the looked-up key can still be read.
+    store = TableStore(spark, scratch)
+    whole = store.read("user_history")
+    holds = whole.where((F.col("user_id") == p["user_id"]) & (F.col("session_id") == p["session_id"])).select(F.input_file_name()).distinct().collect()
+    files = {f for f in Path(store.location("user_history").removeprefix("file:")).glob("*.parquet")}
+    others = [f for f in files if f.name not in holds[0][0]]
+    assert len(holds) == 1 and len(others) >= 2
+    for f in others:
+        f.write_bytes(b"no longer Parquet, made so for this test")
+    found = history.lookup_by_key(store, "user_history", user_id=p["user_id"], session_id=p["session_id"])
     assert [tuple(r)[2:] for r in found.collect()] == [tuple(r) for r in direct.collect()]
 
 
+def test_a_busy_user_lies_in_many_buckets(spark, scratch):
+    rows = [("a", "F", "x", i % 3, "y", 1.0, "free", "z", i // 3, f"s{i}", 7, "f", i) for i in range(600)]
+    log = spark.createDataFrame(rows, "artist string, gender string, firstName string, itemInSession long, lastName string, length double, "
+                                      "level string, location string, sessionId long, song string, userId string, source_file string, ts long")
+    history.build_history_tables(spark, log, scratch, buckets=8)
+    files = TableStore(spark, scratch).read("user_history").groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 8 and max(f["count"] for f in files) < 200
+
+
 def _brute_last(rows: pd.DataFrame, keys, order):
     return rows.sort_values(order, kind="stable").groupby(keys, dropna=False).tail(1)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.sinks import TableStore, read_csv_export, write_csv, write_partitioned
+from starforge.sinks import Keyed, TableStore, read_csv_export, write_csv, write_partitioned
 from starforge.sources import (
     convert_to_parquet, scan_csv, scan_csv_headerless, scan_json, scan_json_nested, scan_json_recursive,
     stage_json_paths,
@@ -137,3 +137,43 @@ def test_table_reset_and_positional_append(spark, scratch):
     assert {tuple(r) for r in store.read("t").collect()} == {(None, "b"), (7, "a")}
     with pytest.raises(ValueError):
         store.append("t", spark.createDataFrame([(1,)], "a int"))
+
+
+def test_a_new_process_continues_the_tables(spark, scratch):
+    def rows(store, name):
+        return sorted(map(tuple, store.read(name).collect()), key=str)
+
+    day = "v int, day string"
+    first = TableStore(spark, scratch)
+    first.publish("plain", spark.createDataFrame([(1,)], "v int"))
+    first.publish("plain", spark.createDataFrame([(2,)], "v int"))
+    first.publish("by_day", spark.createDataFrame([(1, "a"), (2, "b")], day), partition_by=["day"])
+    first.append("by_day", spark.createDataFrame([(3, "c")], day))
+    first.replace_partitions("days", spark.createDataFrame([(1, "a"), (2, "b")], day), "day", ["a", "b"])
+    first.replace_partitions("days", spark.createDataFrame([(5, "b"), (6, "c")], day), "day", ["b", "c"])
+    first.publish("keyed", spark.createDataFrame([(i, i % 7, "x") for i in range(50)], "a long, b long, c string"), keyed=Keyed(("a", "b"), ("c",), 4))
+    first.define_view("seen", "plain", ["v"])
+    # A catalog that knows none of these tables, as in a new process.
+    second = TableStore(spark, scratch, database="restarted")
+    spark.sql(f"DROP DATABASE `{first.database}` CASCADE")
+    third = TableStore(spark, scratch)
+    for store in (second, third):
+        assert rows(store, "plain") == [(2,)] and rows(store, "by_day") == [(1, "a"), (2, "b"), (3, "c")]
+        assert rows(store, "days") == [(1, "a"), (5, "b"), (6, "c")]
+        assert [tuple(r) for r in store.lookup("keyed", a=8, b=1).collect()] == [(8, 1, "x")]
+    assert rows(third, "seen") == [(2,)]
+    third.replace_partitions("days", spark.createDataFrame([(9, "a")], day), "day", ["a"])
+    assert rows(third, "days") == [(5, "b"), (6, "c"), (9, "a")]
+
+
+def test_old_versions_can_be_erased(spark, scratch):
+    store = TableStore(spark, scratch)
+    earlier = store.publish("t", spark.createDataFrame([("secret, made up",)], "x string"))
+    store.publish("t", spark.createDataFrame([("open",)], "x string"))
+    assert store.erase_old_versions("t") == [] and spark.read.parquet(earlier).count() == 0
+    assert [r.x for r in store.read("t").collect()] == ["open"]
+    kept = store.location("t")
+    later = TableStore(spark, scratch)
+    later.publish("t", spark.createDataFrame([("new",)], "x string"))
+    left = later.erase_old_versions("t")
+    assert any(kept.endswith(v) for v in left) and spark.read.parquet(kept).count() == 1
