@@ -14,21 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ORDER = "_order"
-_ROW = "_row"
-
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], agg) -> DataFrame:
-    others = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    packed, place = [], {}
+    for i, o in enumerate(order):
+        packed.append((F.col(o) if isinstance(o, str) else o).alias(f"o{i}"))
+        if isinstance(o, str):
+            place.setdefault(o, f"o{i}")
     # Ties in the ordering are broken by the remaining values, ascending with
     # nulls after values (a struct compares nulls first, hence the flags).
-    ties = []
-    for c in others:
-        ties += [F.col(c).isNull(), F.col(c)]
-    packed = F.struct(F.struct(*order_cols, *ties).alias(_ORDER), F.struct(*others).alias(_ROW))
-    picked = df.groupBy(*keys).agg(agg(packed).alias("_pick"))
-    return picked.select(*keys, *[F.col(f"_pick.{_ROW}.{c}").alias(c) for c in others])
+    others = [c for c in df.columns if c not in keys]
+    for i, c in enumerate(others):
+        if c not in place:
+            packed += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+            place[c] = f"v{i}"
+    picked = df.groupBy(*keys).agg(agg(F.struct(*packed)).alias("_pick"))
+    return picked.select(*keys, *[F.col(f"_pick.{place[c]}").alias(c) for c in others])
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -23,17 +23,21 @@ def lookup_first(facts: DataFrame, lookup: DataFrame, on: Sequence[tuple[Column
 
     ``on`` pairs a fact column or expression with a lookup column.  Columns in
     ``take`` are added to the facts, null when nothing matches.
+
+    The keys' hash is joined on too.  It makes Spark shuffle the reduced lookup
+    rows for the join itself, and only then can it split the facts of a very
+    common key over several tasks.
     """
     keys = [k for _, k in on]
     packed = F.struct(*[F.col(p) for p in prefer], *[F.col(t).alias(f"_t_{t}") for t in take])
     best = lookup.groupBy(*keys).agg(F.min(packed).alias("_best"))
     best = best.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
                        *[F.col(f"_best._t_{t}").alias(t) for t in take])
-    cond = None
-    for i, (fact_side, _) in enumerate(on):
-        fc = facts[fact_side] if isinstance(fact_side, str) else fact_side
-        term = fc == best[f"_k{i}"]
-        cond = term if cond is None else cond & term
+    sides = [facts[side] if isinstance(side, str) else side for side, _ in on]
+    types = [best.schema[f"_k{i}"].dataType for i in range(len(on))]
+    cond = F.xxhash64(*[c.cast(t) for c, t in zip(sides, types)]) == F.xxhash64(*[best[f"_k{i}"] for i in range(len(on))])
+    for i, side in enumerate(sides):
+        cond = cond & (side == best[f"_k{i}"])
     joined = facts.join(best, cond, "left")
     return joined.select(*[facts[c] for c in facts.columns], *[best[t] for t in take])
 

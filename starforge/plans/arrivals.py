@@ -8,15 +8,16 @@ dimension sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions import code_text, decimal_number, region_code, sas_date, split_date, title_case, whole_number
+from starforge.functions import code_text, decimal_number, region_code, sas_date, split_date, title_case, trimmed, whole_number
 from starforge.operators.aggregates import pivot_sums, sample_correlation
 from starforge.operators.cleaning import (
     cast_columns, drop_columns, fill_nulls, filter_compound, filter_not_null, normalize_names, replace_values,
 )
 from starforge.operators.joins import decode_labels, join_casefold, semi_join_all
+from starforge.operators.nearest import nearest_place
 from starforge.operators.quality import orphan_report
 
 # Demographics ---------------------------------------------------------------
@@ -135,7 +136,7 @@ AIRLINE_TEXT_COLUMNS = ["name", "alias", "iata", "icao", "callsign", "country",
 
 def dim_airlines(airlines: DataFrame) -> DataFrame:
     """Carriers with a usable IATA code; ``\\N`` text becomes null."""
-    iata = F.trim(F.col("iata"))
+    iata = trimmed("iata")
     kept = airlines.where(iata.isNotNull() & ~iata.isin(*NO_IATA))
     nulled = kept.withColumns({c: F.when(F.col(c) != F.lit(AIRLINE_NULL), F.col(c)) for c in AIRLINE_TEXT_COLUMNS})
     return nulled.select("airline_id", "name", "iata", "icao", "callsign", "country", "active")
@@ -219,7 +220,7 @@ def visitors_by_mode(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Visitors per travel mode with the mode's label."""
     counts = facts.groupBy("i94mode").agg(F.count(F.lit(1)).alias("visitors"))
     modes = labels.where(F.col("list_name") == F.lit("mode")).groupBy(F.col("code").alias("_code")).agg(
-        F.min(F.trim("label")).alias("mode_label"))
+        F.min(trimmed("label")).alias("mode_label"))
     joined = counts.join(modes, counts["i94mode"].cast("string") == modes["_code"], "left")
     return joined.select("i94mode", "mode_label", "visitors")
 
@@ -288,3 +289,38 @@ def approx_stay_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     agg = stays.groupBy("visatype").agg(F.count(F.lit(1)).alias("stays"),
                                         F.percentile_approx("stay", [0.5, 0.9], accuracy).alias("q"))
     return agg.select("visatype", "stays", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+# Places and stays -------------------------------------------------------------
+
+def degrees(text: str) -> Column:
+    """``57.05N`` or ``10.33W`` as a number; south and west are negative."""
+    number = F.regexp_extract(text, r"^\s*([0-9]+\.?[0-9]*)\s*[NSEW]\s*$", 1).try_cast("double")
+    return F.when(F.col(text).rlike(r"[SW]\s*$"), -number).otherwise(number)
+
+
+def airport_climate(airports_dim: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """Each airport with the mean temperature of the nearest place that has readings."""
+    readings = temperatures.select(degrees("Latitude").alias("latitude"), degrees("Longitude").alias("longitude"),
+                                   decimal_number("AverageTemperature").alias("reading")).where("reading IS NOT NULL")
+    places = readings.groupBy("latitude", "longitude").agg(F.avg("reading").alias("average_temperature"))
+    part = lambda i: decimal_number(F.get(F.split("coordinates", ","), F.lit(i)))
+    points = airports_dim.select("ident", part(1).alias("latitude"), part(0).alias("longitude"))
+    near = nearest_place(points, places, "ident").join(places, ["latitude", "longitude"])
+    return airports_dim.select("ident", "local_code").join(near, "ident", "left").select(
+        "ident", "local_code", "latitude", "longitude", "distance_km", "average_temperature")
+
+
+def visitors_present_by_state(facts: DataFrame) -> DataFrame:
+    """Arrivals, departures and visitors present in each state, for each day on which someone comes or leaves.
+
+    Stays become changes of one day, which are added up for each state and day
+    before the running total, so that sorts one row a day and never visitors.
+    """
+    stays = facts.where("arrdate IS NOT NULL AND (depdate IS NULL OR depdate >= arrdate)").select(
+        "cicid", F.col("i94addr").alias("state_code"), "arrdate", "depdate").dropDuplicates(["cicid"])
+    changes = F.array(F.struct(F.col("arrdate").alias("day"), F.lit(1).alias("arrived")), F.struct(F.col("depdate").alias("day"), F.lit(0).alias("arrived")))
+    days = stays.select("state_code", F.inline(changes)).where("day IS NOT NULL").groupBy("state_code", F.to_date("day").alias("day")).agg(
+        F.sum("arrived").cast("bigint").alias("arrivals"), F.sum(1 - F.col("arrived")).cast("bigint").alias("departures"))
+    so_far = Window.partitionBy("state_code").orderBy("day")
+    return days.withColumn("present", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starforge import schemas
 from starforge.operators.quality import check_min_rows, orphan_report
 from starforge.plans import arrivals as A
-from starforge.session import output_root, prepare, table_root
+from starforge.session import prepare, table_root
 from starforge.sinks import TableStore
-from starforge.sources import convert_to_parquet, read_input
+from starforge.sources import read_input
 
 
 @dataclass
@@ -109,11 +109,11 @@ def clean_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrivals_to_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Convert the raw arrivals extract to a Parquet table and return it as read back."""
+    """Convert the raw arrivals extract to a Parquet table, in place of the last one, and return it as read back."""
     prepare(spark)
-    source = f"{source_dir.rstrip('/')}/arrival_records.parquet"
-    return convert_to_parquet(spark, source, output_root(spark, "arrivals_parquet"),
-                              schema=schemas.ARRIVAL_RECORDS)
+    store = TableStore(spark, table_root(spark, "arrivals_parquet"))
+    store.publish("arrival_records", read_input(spark, source_dir, "arrival_records"))
+    return store.read("arrival_records")
 
 
 # Facts and checks -----------------------------------------------------------
@@ -251,3 +251,12 @@ def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_stay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_stay_quantiles(ArrivalInputs.read(spark, source_dir).arrivals)
+
+
+def airport_climate(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = ArrivalInputs.read(spark, source_dir)
+    return A.airport_climate(A.dim_airports(raw.airports), raw.temperatures)
+
+
+def visitors_present_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.visitors_present_by_state(_star(spark, source_dir)[1].facts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import schemas
-from starforge.plans import listening, music
+from starforge.plans import erasure, history, listeners, listening, music
 from starforge.operators.quality import orphan_report
 from starforge.session import prepare, table_root
 from starforge.sinks import TableStore
@@ -183,3 +183,36 @@ def approx_play_length_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def artist_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.artist_identity_clusters(_songs(spark, source_dir))
+
+
+def listener_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listeners.listener_retention(_log(spark, source_dir))
+
+
+def artists_heard_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listeners.artists_heard_together(_log(spark, source_dir))
+
+
+def song_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listeners.song_match_suggestions(_log(spark, source_dir), _songs(spark, source_dir))
+
+
+def artist_play_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of sessions in which each resolved artist was played."""
+    songs = _songs(spark, source_dir)
+    names = music.artist_names(songs)
+    facts = music.resolved_plays(_log(spark, source_dir), music.dim_songs(songs), names)
+    counts = facts.where("artist_id IS NOT NULL").groupBy("artist_id").agg(F.count_distinct("session_id").alias("sessions"))
+    return counts.join(names, "artist_id", "left").select("artist_id", "name", "sessions")
+
+
+def erase_cancelled_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the users, plays and history tables, erase the users who cancelled, and return the stored plays."""
+    log, songs = _log(spark, source_dir), _songs(spark, source_dir)
+    root = table_root(spark, "erasure")
+    history.build_history_tables(spark, log, root)
+    store = TableStore(spark, root)
+    store.publish("users", music.dim_users(log))
+    store.publish("songplays", music.fact_songplays(log, music.dim_songs(songs), music.artist_names(songs)))
+    erasure.erase_users(store, erasure.cancelled_users(log))
+    return store.read("songplays")

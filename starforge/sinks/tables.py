@@ -112,7 +112,8 @@ class TableStore:
                 continue
             self.drop(name)
             self._create(name, c["location"], c["definition"], single_partitions=bool(partitions[name]))
-            self._point_partitions(name, partitions[name])
+            if partitions[name]:
+                self._point_partitions(name, partitions[name])
         for name, text in views.items():
             if not self.exists(name):
                 self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {text}")
@@ -226,8 +227,12 @@ class TableStore:
 
     def _point_partitions(self, name: str, folders: dict[str, str]) -> None:
         table = self.qualified(name)
-        for partition, folder in folders.items():
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({partition}) LOCATION '{folder}'")
+        known = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        moved = {p: f for p, f in folders.items() if p.split("= '", 1)[1][:-1] in known}
+        added = " ".join(f"PARTITION ({p}) LOCATION '{f}'" for p, f in folders.items() if p not in moved)
+        if added:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+        for partition, folder in moved.items():
             self.spark.sql(f"ALTER TABLE {table} PARTITION ({partition}) SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {table}")
 

@@ -1,7 +1,12 @@
-"""Streaming jobs: incremental music refresh, running play counts and arrival appends.
+"""Streaming jobs over folders of arriving files.
 
-All three read a folder of arriving files with Structured Streaming.  The
-file source's checkpoint records which files were processed, so a restart
-neither loses nor repeats a file, and every batch is merged idempotently so
-a batch replayed after a failure leaves the tables unchanged.
+* ``music_refresh`` -- plays, users and time tables,
+* ``play_counts`` -- running play counts of songs,
+* ``listening_days`` -- a dashboard of listening days,
+* ``song_backfill`` -- songs of stored plays, as the catalogue arrives,
+* ``arrivals_append`` -- arrival facts.
+
+The file source's checkpoint records which files were processed, so a restart
+neither loses nor repeats a file, and every batch is merged so that a batch
+replayed after a failure leaves the tables as they were.
 """

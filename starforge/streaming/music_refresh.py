@@ -12,8 +12,6 @@ the final tables equal a batch build over all files.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +20,7 @@ from starforge.functions import epoch_to_timestamp, whole_number
 from starforge.plans import music
 from starforge.session import cut_lineage
 from starforge.sinks import TableStore
-
-#: Day partition of the plays and time tables.
-DATE_COLUMN = "play_date"
-#: Day under which plays without a time are stored.
-UNDATED = datetime.date(1970, 1, 1)
+from starforge.streaming.arriving import DATE_COLUMN, UNDATED, arriving_files, process_new
 
 
 def _batch_plays(batch: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -127,21 +121,18 @@ def _merge_days(store: TableStore, batch: DataFrame, fresh: DataFrame, days: lis
 
 
 def run_refresh(spark: SparkSession, landing: str, songs: DataFrame, root: str,
-                max_files_per_trigger: int = 32) -> TableStore:
+                files_per_batch: int = 32, file_format: str = "parquet") -> TableStore:
     """Process every log file in ``landing`` not yet loaded, then stop.
 
-    Progress lives in ``root``'s stream checkpoint, so calling this again
-    after more files arrive (or after a crash) picks up exactly where the
-    last committed batch ended.
+    Progress and tables lie under ``root``, so calling this again after more
+    files arrive (or after a crash), also in a new process, goes on exactly
+    where the last committed batch ended.
     """
     store = TableStore(spark, root)
     # Stored once for all batches of the run.
     candidates = cut_lineage(music.song_candidates(music.dim_songs(songs), music.dim_artists(songs)))
-    stream = (spark.readStream.schema(schemas.LISTEN_LOG).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true").parquet(landing))
-    query = (stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(store, df, candidates))
-             .option("checkpointLocation", f"{root.rstrip('/')}/_stream").trigger(availableNow=True).start())
-    query.awaitTermination()
+    process_new(arriving_files(spark, landing, file_format=file_format, files_per_batch=files_per_batch), root,
+                lambda batch: merge_batch(store, batch, candidates))
     return store
 
 

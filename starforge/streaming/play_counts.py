@@ -1,9 +1,8 @@
-"""Running play counts per (song, artist), maintained by a stateful stream.
+"""Running play counts for each song and artist, maintained as log files arrive.
 
-The stream drops repeated events (by event identity, across all files and
-restarts, held in the state store) and keeps a running count and latest
-play time per song and artist.  Each batch's changed counts replace the
-stored rows, so a replayed batch writes the same values again.
+Each batch adds its plays to a stored table and counts again only the days it
+falls on: an event keeps its time, so all its copies lie on one day.  A song's
+count is the sum over its days.
 """
 
 from __future__ import annotations
@@ -13,42 +12,47 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.functions import epoch_to_timestamp
-from starforge.plans import music
+from starforge.operators.cleaning import filter_plays
+from starforge.plans.music import EVENT_KEY, nulls_last
 from starforge.sinks import TableStore
+from starforge.streaming.arriving import DATE_COLUMN, UNDATED, add_by_day, arriving_files, process_new
 
-COUNT_KEY = ["song", "artist"]
+PLAYS, DAY_COUNTS = "song_plays", "song_day_counts"
 
 
-def _merge_counts(store: TableStore, updates: DataFrame) -> None:
-    changed = updates.select("song", "artist", "plays", "last_ts")
-    existing = store.read_if_exists("song_play_counts")
-    if existing is None:
-        store.publish("song_play_counts", changed)
-        return
-    # Null song or artist is a group of its own, so keys compare null-safely.
-    cond = [existing[c].eqNullSafe(changed[c]) for c in COUNT_KEY]
-    kept = existing.join(changed, cond[0] & cond[1], "left_anti")
-    store.publish("song_play_counts", kept.unionByName(changed))
+def count_songs(plays: DataFrame) -> DataFrame:
+    """Plays and latest time of each song and artist by day.
 
+    Of an event's copies that in the smallest source file counts, then the
+    smallest song and artist, nulls last.
+    """
+    copy = F.struct("source_file", *[c.alias(f"o{i}") for i, c in enumerate(nulls_last("song", "artist"))])
+    once = plays.groupBy(DATE_COLUMN, *EVENT_KEY).agg(F.min(copy).alias("copy"))
+    return once.groupBy(DATE_COLUMN, F.col("copy.o1").alias("song"), F.col("copy.o3").alias("artist")).agg(
+        F.count(F.lit(1)).alias("plays"), F.max("ts").alias("last_ts"))
 
-def run_play_counts(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int = 8) -> TableStore:
+
+def fold_counts(store: TableStore, batch: DataFrame) -> None:
+    """Add a batch of log rows to the stored plays and count the songs of its days again."""
+    rows = filter_plays(batch).select(F.coalesce(F.to_date(epoch_to_timestamp("ts")), F.lit(UNDATED)).alias(DATE_COLUMN),
+                                      *EVENT_KEY, "source_file", "song", "artist").distinct()
+    days, plays = add_by_day(store, PLAYS, rows)
+    if days:
+        store.replace_partitions(DAY_COUNTS, count_songs(plays), DATE_COLUMN, days)
+
+
+def run_play_counts(spark: SparkSession, landing: str, root: str, files_per_batch: int = 8, file_format: str = "parquet") -> TableStore:
     """Fold every not-yet-processed log file in ``landing`` into the running counts, then stop."""
     store = TableStore(spark, root)
-    stream = (spark.readStream.schema(schemas.LISTEN_LOG).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true").parquet(landing))
-    plays = music.filter_plays(stream).dropDuplicates(music.EVENT_KEY)
-    counts = plays.groupBy(*COUNT_KEY).agg(F.count(F.lit(1)).alias("plays"), F.max("ts").alias("last_ts"))
-    query = (counts.writeStream.outputMode("update")
-             .foreachBatch(lambda df, _batch_id: _merge_counts(store, df))
-             .option("checkpointLocation", f"{root.rstrip('/')}/_stream").trigger(availableNow=True).start())
-    query.awaitTermination()
+    process_new(arriving_files(spark, landing, file_format=file_format, files_per_batch=files_per_batch), root,
+                lambda batch: fold_counts(store, batch))
     return store
 
 
 def final_counts(store: TableStore) -> DataFrame:
     """Current counts: ``song, artist, plays, last_played`` (empty before the first play)."""
-    if not store.exists("song_play_counts"):
+    counts = store.read_if_exists(DAY_COUNTS)
+    if counts is None:
         return store.spark.createDataFrame([], schemas.schema("SONG_PLAY_COUNTS"))
-    return store.read("song_play_counts").select(
-        "song", "artist", F.col("plays").cast("bigint").alias("plays"),
-        epoch_to_timestamp("last_ts").alias("last_played"))
+    return counts.groupBy("song", "artist").agg(F.sum("plays").cast("bigint").alias("plays"),
+                                                epoch_to_timestamp(F.max("last_ts")).alias("last_played"))
