@@ -34,6 +34,8 @@ CLASS_BITS = 20
 #: 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 16
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+#: Entries of a text by which pairs are kept from being made again.
+FIRST_ENTRIES = 8
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _hashes = SpanHasher()
@@ -215,12 +217,29 @@ def _index(docs: DataFrame, width: int, percent: int, tokens: np.ndarray, words:
     return shared.select(F.xxhash64("o0", "o1", "o2", "o3").alias("entry"), "node").distinct()
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int, small: int = 2_000_000) -> DataFrame:
-    """The pairs ``a, b`` of texts whose shingle sets are similar enough.
+def _paired_texts(pairs: DataFrame, docs: DataFrame, small: int = 2_000_000) -> DataFrame:
+    """``node, text`` of the texts in the pairs ``a, b``.
 
-    Only texts that are in a pair move.  Up to ``small`` of their 8-byte names
-    are broadcast to find them; more are joined by a shuffle.
+    Up to ``small`` of their 8-byte names are broadcast to find them; more are
+    joined by a shuffle.
     """
+    nodes = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    listed = F.broadcast(nodes) if nodes.count() <= small else nodes
+    return docs.join(listed, "node", "left_semi").dropDuplicates(["node"])
+
+
+def _sided(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """The pairs ``a, b`` with ``column`` of both, as ``left`` and ``right``."""
+    sided = pairs.join(values.select(F.col("node").alias("a"), F.col(column).alias("left")), "a")
+    return sided.join(values.select(F.col("node").alias("b"), F.col(column).alias("right")), "b").select("a", "b", "left", "right")
+
+
+def _kept(batch: pa.RecordBatch, keep: list[bool]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of texts whose shingle sets are similar enough.  Only texts that are in a pair move."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,14 +251,40 @@ def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int, small:
                     merged = np.sort(np.concatenate([x, y]))
                     both = int(np.count_nonzero(merged[1:] == merged[:-1]))
                     keep.append(100 * both >= percent * (len(merged) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield _kept(batch, keep)
 
-    nodes = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    listed = F.broadcast(nodes) if nodes.count() <= small else nodes
-    texts = docs.join(listed, "node", "left_semi").dropDuplicates(["node"])
-    sided = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-    sided = sided.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-    return sided.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    return _sided(pairs, _paired_texts(pairs, docs), "text").mapInArrow(run, "a long, b long")
+
+
+def outline(tokens: np.ndarray) -> bytes:
+    """The size of a set and a parity sketch that grows with it: four bits or more a token, a tenth of the text."""
+    bits = max(1024, 1 << (4 * len(tokens)).bit_length())
+    flips = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return len(tokens).to_bytes(8, "little") + np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def outlines_allow(x: bytes, y: bytes, percent: int) -> bool:
+    """Whether two outlined sets can be similar enough; never false for a link."""
+    a, b = sorted((np.frombuffer(o, np.uint8, offset=8) for o in (x, y)), key=len)
+    # Folding a sketch gives the sketch with fewer bits.
+    differ = int(np.bitwise_count(np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0) ^ a).sum())
+    return differ * (100 + percent) <= sum(int.from_bytes(o[:8], "little") for o in (x, y)) * (100 - percent)
+
+
+def _likely(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs that the outlines of their sets don't rule out, so that few whole texts need to move."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            drawn = [outline(sorted_set(chain)) for _, texts in text_slices(batch, "text") for chain, _ in shingles(texts, width)]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(drawn, pa.binary())], ["node", "outline"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _kept(batch, [outlines_allow(x.as_py(), y.as_py(), percent) for x, y in zip(batch.column("left"), batch.column("right"), strict=True)])
+
+    drawn = _paired_texts(pairs, docs).mapInArrow(draw, "node long, outline binary")
+    return _sided(pairs, drawn, "outline").mapInArrow(run, "a long, b long")
 
 
 def _differing() -> Column:
@@ -325,12 +370,20 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     placed = _placed(index, moved)
     mixed = placed.groupBy("entry").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
-    placed = placed.join(mixed, "entry", "left_semi").join(measured, "node")
-    rest = placed.alias("x").join(placed.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _may_link(percent))
+    owned = placed.join(mixed, "entry", "left_semi").groupBy("node").agg(F.max("class").alias("class"), F.sort_array(F.collect_set("entry")).alias("entries"))
+    owned = owned.join(measured, "node").select("node", "class", "size", *SKETCH, F.slice("entries", 1, FIRST_ENTRIES).alias("first"), F.explode("entries").alias("entry"))
+    # Similar texts share most entries.  A pair that shares one of its first entries is made there and nowhere else.
+    once = F.array_min(F.array_intersect("x.first", "y.first"))
+    rest = owned.alias("x").join(owned.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _may_link(percent)
+                                 & F.coalesce(once == F.col("x.entry"), F.lit(True)))
     rest = rest.select(F.least("x.node", "y.node").alias("node"), F.greatest("x.node", "y.node").alias("other")).distinct()
     rest = cut_lineage(_untried(rest, tried).toDF("a", "b"))
-    classes = link_components(reduce(DataFrame.union, [*links, _confirm(rest, docs, width, percent)]))
-    return sizes.join(classes, "node", "left").select("node", "size", F.coalesce("component", "node").alias("component"))
+    links.append(_confirm(cut_lineage(_likely(rest, docs, width, percent)), docs, width, percent))
+    # The rounds have joined most links already, so components are sought among their classes.
+    ends = _placed(reduce(DataFrame.union, links).withColumnRenamed("a", "node"), moved).select(F.col("class").alias("a"), F.col("b").alias("node"))
+    classes = link_components(_placed(ends, moved).select("a", F.col("class").alias("b")).where("a <> b"))
+    return _placed(sizes.select("node", "size"), moved).join(classes.withColumnRenamed("node", "class"), "class", "left").select(
+        "node", "size", F.coalesce("component", "class").alias("component"))
 
 
 def label_similar(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
