@@ -334,6 +334,13 @@ def _merge(links: DataFrame, moved: DataFrame | None) -> DataFrame:
     return cut_lineage(carried.union(steps.select("n", "up")))
 
 
+def _between(pairs: DataFrame, moved: DataFrame | None) -> DataFrame:
+    """The pairs ``a, b`` whose classes, ``one`` and ``two`` in ascending order, differ."""
+    ends = _placed(pairs.withColumnRenamed("a", "node"), moved).select(F.col("node").alias("a"), F.col("class").alias("x"), F.col("b").alias("node"))
+    ends = _placed(ends, moved).where("x <> class")
+    return ends.select("a", F.col("node").alias("b"), F.least("x", "class").alias("one"), F.greatest("x", "class").alias("two"))
+
+
 def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Classes of similar distinct texts: ``node`` (see :func:`text_key`), ``size`` of its set, ``component``.
 
@@ -342,8 +349,8 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     is compared with one partner from another class, the one with the most
     similar sketch; this joins large groups of copies by few comparisons each.
     When a round adds no more than a tenth to the links, all pairs that share an
-    index entry and are still in different classes are compared, so no link
-    between classes is missed.  Texts without words link with nothing.
+    index entry and are still in different classes are compared, first one
+    between each two classes, so no link between classes is missed.  Texts without words link with nothing.
     """
     docs = docs.select(text_key(F.col("text")).alias("node"), "text")
     sizes, tokens, words = _measure(docs, width)
@@ -377,11 +384,17 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     rest = owned.alias("x").join(owned.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _may_link(percent)
                                  & F.coalesce(once == F.col("x.entry"), F.lit(True)))
     rest = rest.select(F.least("x.node", "y.node").alias("node"), F.greatest("x.node", "y.node").alias("other")).distinct()
-    rest = cut_lineage(_untried(rest, tried).toDF("a", "b"))
-    links.append(_confirm(cut_lineage(_likely(rest, docs, width, percent)), docs, width, percent))
-    # The rounds have joined most links already, so components are sought among their classes.
-    ends = _placed(reduce(DataFrame.union, links).withColumnRenamed("a", "node"), moved).select(F.col("class").alias("a"), F.col("b").alias("node"))
-    classes = link_components(_placed(ends, moved).select("a", F.col("class").alias("b")).where("a <> b"))
+    rest = _likely(cut_lineage(_untried(rest, tried).toDF("a", "b")), docs, width, percent)
+    # One link joins two classes.  Only where the first pair between them doesn't link are the others compared.
+    rest = cut_lineage(_between(rest, moved))
+    firsts = cut_lineage(rest.groupBy("one", "two").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"))
+    links.append(cut_lineage(_confirm(firsts, docs, width, percent)))
+    if not links[-1].isEmpty():
+        moved = _merge(links[-1], moved)
+    others = _between(rest.select("a", "b").join(firsts, ["a", "b"], "left_anti"), moved).select("a", "b")
+    links.append(_confirm(cut_lineage(others), docs, width, percent))
+    # Most links lie within a class by now, so components are sought among the classes.
+    classes = link_components(_between(reduce(DataFrame.union, links), moved), "one", "two")
     return _placed(sizes.select("node", "size"), moved).join(classes.withColumnRenamed("node", "class"), "class", "left").select(
         "node", "size", F.coalesce("component", "class").alias("component"))
 
