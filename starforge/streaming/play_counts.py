@@ -41,7 +41,7 @@ def fold_counts(store: TableStore, batch: DataFrame) -> None:
         store.replace_partitions(DAY_COUNTS, count_songs(plays), DATE_COLUMN, days)
 
 
-def run_play_counts(spark: SparkSession, landing: str, root: str, files_per_batch: int = 8, file_format: str = "parquet") -> TableStore:
+def run_play_counts(spark: SparkSession, landing: str, root: str, files_per_batch: int = 32, file_format: str = "parquet") -> TableStore:
     """Fold every not-yet-processed log file in ``landing`` into the running counts, then stop."""
     store = TableStore(spark, root)
     process_new(arriving_files(spark, landing, file_format=file_format, files_per_batch=files_per_batch), root,
