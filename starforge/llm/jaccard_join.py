@@ -377,12 +377,16 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     placed = _placed(index, moved)
     mixed = placed.groupBy("entry").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
-    owned = placed.join(mixed, "entry", "left_semi").groupBy("node").agg(F.max("class").alias("class"), F.sort_array(F.collect_set("entry")).alias("entries"))
-    owned = owned.join(measured, "node").select("node", "class", "size", *SKETCH, F.slice("entries", 1, FIRST_ENTRIES).alias("first"), F.explode("entries").alias("entry"))
+    # Most texts of a large group are in the entry's smallest class by now.  Only the others look for partners.
+    entry = F.struct("entry", (F.col("class") != F.col("lo")).alias("outside"))
+    owned = placed.join(mixed, "entry").groupBy("node").agg(F.max("class").alias("class"), F.sort_array(F.collect_set(entry)).alias("entries"))
+    owned = owned.join(measured, "node").select("node", "class", "size", *SKETCH, F.slice("entries.entry", 1, FIRST_ENTRIES).alias("first"),
+                                                F.inline("entries"))
     # Similar texts share most entries.  A pair that shares one of its first entries is made there and nowhere else.
     once = F.array_min(F.array_intersect("x.first", "y.first"))
-    rest = owned.alias("x").join(owned.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _may_link(percent)
-                                 & F.coalesce(once == F.col("x.entry"), F.lit(True)))
+    apart = (F.col("x.class") != F.col("y.class")) & (~F.col("y.outside") | (F.col("x.class") < F.col("y.class")))
+    rest = owned.where("outside").alias("x").join(owned.alias("y"), (F.col("x.entry") == F.col("y.entry")) & apart & _may_link(percent)
+                                                  & F.coalesce(once == F.col("x.entry"), F.lit(True)))
     rest = rest.select(F.least("x.node", "y.node").alias("node"), F.greatest("x.node", "y.node").alias("other")).distinct()
     rest = _likely(cut_lineage(_untried(rest, tried).toDF("a", "b")), docs, width, percent)
     # One link joins two classes.  Only where the first pair between them doesn't link are the others compared.
