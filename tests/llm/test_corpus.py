@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starforge.llm.chat_format import maximal_conversations, render_chat
-from starforge.llm.decontamination import drop_contaminated, find_passages
+from starforge.llm.decontamination import MASKS, drop_contaminated, find_passages
 from starforge.llm.embedding_dedup import label_near_vectors
 from starforge.llm.html_wrappers import extract_text
 from starforge.llm.jaccard_join import drop_near_duplicates, label_similar
@@ -101,6 +101,38 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert sorted((r.doc_id, r.text is None) for r in drop_contaminated(docs, benchmark).collect()) == [(1, False), (3, False), (4, True)]
 
 
+def test_passages_match_brute_force(spark):
+    rng = random.Random(8)
+    vocabulary = ["red", "Blue", "green", "水", "été"]
+    made = lambda n: [" ".join(rng.choices(vocabulary, k=rng.randint(0, n))) for _ in range(25)]
+    texts, items = made(60), [*made(8), *made(30)]
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            x, y = text.lower().split(), item.lower().split()
+            masks = [*MASKS, "1" * len(y)] if 0 < len(y) < 5 else MASKS
+            for at in range(len(y)):
+                start = max(0, min(at - 6, len(y) - 20))
+                part = y[start:start + 20]
+                for first in range(len(x)):
+                    word = first - at + start
+                    seeded = any(at + len(m) <= len(y) and first + len(m) <= len(x) and all(y[at + k] == x[first + k] for k, c in enumerate(m) if c == "1") for m in masks)
+                    if seeded and word >= 0 and sum(a == b for a, b in zip(part, x[word:], strict=False)) >= 0.8 * len(part):
+                        expected.add((d, i))
+    docs = spark.createDataFrame([(d, t, "") for d, t in enumerate(texts)], DOCS)
+    found = find_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), block_seeds=400)
+    assert len(expected) > 20 and {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
+def test_a_long_text_may_repeat_an_item_and_one_word_removes_nothing(spark):
+    item = " ".join(words(random.Random(4), 20))
+    docs = spark.createDataFrame([(1, f"{item} " * 8000, ""), (2, "Paris in spring", ""), (3, "", "")], DOCS)
+    benchmark = spark.createDataFrame([(7, item), (8, "Paris")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.word) for r in find_passages(docs, benchmark).collect()} == {(1, 7, 0), (2, 8, 0)}
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {2, 3}
+    assert find_passages(docs.limit(0), benchmark).count() == find_passages(docs, benchmark.limit(0)).count() == 0
+
+
 def test_short_items_and_scripts_without_spaces_are_found(spark):
     rows = [(1, "so: What is LOVE? Well", ""), (2, "is what love", ""), (3, "昨日、水は何度で沸騰しますかと聞いた", ""), (4, "เขาถามว่าน้ำเดือดที่กี่องศา", ""), (5, "水は冷たい", "")]
     benchmark = spark.createDataFrame([(7, "What is love?"), (8, "水は何度で沸騰しますか"), (9, "น้ำเดือดที่กี่องศา"), (10, " ")], "item_id long, text string")
