@@ -348,7 +348,7 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     of ``width``-word shingles; classes follow links.  In each round every text
     is compared with one partner from another class, the one with the most
     similar sketch; this joins large groups of copies by few comparisons each.
-    When a round adds no more than a tenth to the links, all pairs that share an
+    When a round finds no more than a fifth of the links so far, all pairs that share an
     index entry and are still in different classes are compared, first one
     between each two classes, so no link between classes is missed.  Texts without words link with nothing.
     """
@@ -372,7 +372,7 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
         total += added
         if added:
             moved = _merge(links[-1], moved)
-        if 10 * added <= total:
+        if 5 * added <= total:
             break
 
     placed = _placed(index, moved)
@@ -396,9 +396,15 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     if not links[-1].isEmpty():
         moved = _merge(links[-1], moved)
     others = _between(rest.select("a", "b").join(firsts, ["a", "b"], "left_anti"), moved).select("a", "b")
-    links.append(_confirm(cut_lineage(others), docs, width, percent))
-    # Most links lie within a class by now, so components are sought among the classes.
-    classes = link_components(_between(reduce(DataFrame.union, links), moved), "one", "two")
+    links.append(cut_lineage(_confirm(cut_lineage(others), docs, width, percent)))
+    found = reduce(DataFrame.union, links)
+    if not found.isEmpty():
+        moved = _merge(found, moved)
+    # Classes without a link to another are components.  Only longer chains than a merge follows are left to link.
+    apart = cut_lineage(_between(found, moved))
+    if apart.isEmpty():
+        return _placed(sizes.select("node", "size"), moved).select("node", "size", F.col("class").alias("component"))
+    classes = link_components(apart, "one", "two")
     return _placed(sizes.select("node", "size"), moved).join(classes.withColumnRenamed("node", "class"), "class", "left").select(
         "node", "size", F.coalesce("component", "class").alias("component"))
 
