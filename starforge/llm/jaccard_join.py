@@ -36,6 +36,8 @@ SKETCH_WORDS = 16
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 #: Entries of a text by which pairs are kept from being made again.
 FIRST_ENTRIES = 8
+#: Members of a class that a round offers to texts of other classes as partners.
+OFFERED = 16
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _hashes = SpanHasher()
@@ -360,7 +362,8 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     tried, links, total, moved = [], [], 0, None
     while True:
         placed = _placed(index, moved)
-        here = F.struct("class", "node")
+        # A text may be too far from one member of a class and near to others, so entries offer different members.
+        here = F.struct("class", F.xxhash64("node", F.pmod("entry", F.lit(OFFERED))).alias("turn"), "node")
         ends = placed.groupBy("entry").agg(F.min(here).alias("lo"), F.max(here).alias("hi")).where("lo.class <> hi.class")
         far = F.when(F.col("class") == F.col("lo.class"), F.col("hi.node")).otherwise(F.col("lo.node"))
         offers = _untried(placed.join(ends, "entry").select("node", far.alias("other")).distinct(), tried).join(measured, "node").alias("x")
