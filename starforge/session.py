@@ -21,6 +21,9 @@ SESSION_SETTINGS = {
 #: shared storage.
 OUTPUT_DIR_SETTING = "starforge.output.dir"
 
+#: Spark's setting that deletes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "starforge",
                   shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
@@ -96,6 +99,18 @@ def cut_lineage(df):
 
     Used where a plan would otherwise be recomputed with different results
     (for example after non-deterministic ids) or grows with every iteration.
+    Once the rows are in that folder nothing needs the shuffles behind them, so
+    Spark is told to delete these at once and not when it next frees memory.
     """
+    conf = df.sparkSession.conf
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    before = conf.get(SHUFFLE_CLEANUP_SETTING, None)
+    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # Spark reads the setting when a frame is made.  ``df`` itself may run again, so it keeps its shuffles.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        if before is None:
+            conf.unset(SHUFFLE_CLEANUP_SETTING)
+        else:
+            conf.set(SHUFFLE_CLEANUP_SETTING, before)

@@ -14,6 +14,7 @@ from starforge.operators.dedup import first_by, insert_ignore, last_by, upsert_c
 from starforge.operators.joins import decode_labels, lookup_first, missing_keys, semi_join_all
 from starforge.operators.keys import md5_id, sequential_ids
 from starforge.operators.quality import Check, QualityCheckError, raise_on_failure, run_checks
+from starforge.session import SHUFFLE_CLEANUP_SETTING, cut_lineage
 
 
 def test_first_and_last_by_ignore_partitioning(spark):
@@ -176,3 +177,15 @@ def test_count_preview_and_union(spark):
     total, first = preview_rows(a, ["k"], 2)
     assert total == 3 and [r.k for r in first] == [1, 2]
     assert sorted(tuple(r) for r in union_files([a, b]).collect()) == [(1, "x"), (2, "y"), (2, "y"), (3, None)]
+
+
+def test_stored_rows_stay_readable_and_settings_as_they_were(spark):
+    counted = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    for before in (None, "false"):
+        if before:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        shown = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        stored = cut_lineage(counted)
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == shown
+        assert stored.join(counted, ["k", "count"]).count() == stored.count() == counted.count() == 10
+    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
