@@ -101,6 +101,16 @@ def test_smaller_lake_leaves_nothing_of_the_larger_one(spark, scratch):
         assert {r.table_name: r.row_count for r in built.collect()}["songs"] == n
 
 
+def test_lake_songs_of_many_artists_are_written_by_many_tasks(spark, scratch):
+    songs = [(f"S{i}", 1, f"A{i}", None, None, "", "A", "S", 1.0, 2000 + i % 3, "f") for i in range(60)]
+    log = spark.createDataFrame([_play()], schemas.LISTEN_LOG)
+    built = music_star.build_star_lake(spark, spark.createDataFrame(songs, schemas.SONG_RECORDS), log, scratch)
+    assert {r.table_name: r.row_count for r in built.collect()}["songs"] == 60
+    files = list(Path(TableStore(spark, scratch).location("songs").removeprefix("file:")).glob("year=*/artist_id=*/part-*.parquet"))
+    # The number after "part" is the task's.
+    assert len(files) == 60 and len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_reload_fails_after_writing_the_report(spark, scratch):
     # Made-up play without a user id: the users table then holds a null key.
     cols = schemas.LISTEN_LOG.fieldNames()
