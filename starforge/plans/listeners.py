@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import epoch_to_timestamp, normalise_name, whole_number
 from starforge.operators.cleaning import filter_plays
+from starforge.operators.keys import sequential_ids
 from starforge.operators.nearest import nearest_value
 from starforge.plans.music import EVENT_KEY
 
@@ -40,23 +41,28 @@ def artists_heard_together(log: DataFrame, k: int = 10) -> DataFrame:
     Similarity is the share of the sessions with either artist that have both.
     A session's artists are dealt to blocks, and each pair of blocks is a row
     of its own, so the pairs of a very long session are made by many tasks.
+    Artists are numbered in the order of their names: pairs are many, and two
+    numbers are shorter than two names.
     """
     heard = filter_plays(log).select(F.col("sessionId").alias("session"), normalise_name("artist").alias("artist")).where("artist <> ''").distinct()
-    sizes = heard.groupBy("artist").agg(F.count(F.lit(1)).alias("sessions"))
+    names = sequential_ids(heard.groupBy("artist").agg(F.count(F.lit(1)).alias("sessions")), ["artist"])
+    one_artist = F.struct("id", "sessions").alias("artist")
+    heard = heard.join(names, "artist").select("session", one_artist)
     blocks = heard.groupBy("session").agg(F.ceil(F.count(F.lit(1)) / _SESSION_BLOCK).alias("blocks"))
-    dealt = heard.join(blocks, "session").groupBy("session", "blocks", F.pmod(F.xxhash64("artist"), "blocks").alias("block")).agg(
+    dealt = heard.join(blocks, "session").groupBy("session", "blocks", F.pmod(F.xxhash64("artist.id"), "blocks").alias("block")).agg(
         F.collect_list("artist").alias("artists"))
     one = dealt.select("session", F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"), F.col("artists").alias("xs"))
     two = dealt.select("session", F.explode(F.sequence(F.lit(0).cast("bigint"), "block")).alias("i"), F.col("block").alias("j"), F.col("artists").alias("ys"))
     pairs = one.join(two, ["session", "i", "j"]).select("i", "j", F.explode("xs").alias("x"), "ys").select("i", "j", "x", F.explode("ys").alias("y"))
-    pairs = pairs.where("i < j OR x < y").groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.count(F.lit(1)).alias("shared_sessions"))
-    size = lambda name: sizes.select(F.col("artist").alias(name), F.col("sessions").alias(f"{name}_sessions"))
-    pairs = pairs.join(size("x"), "x").join(size("y"), "y")
-    pairs = pairs.withColumn("similarity", F.col("shared_sessions") / (F.col("x_sessions") + F.col("y_sessions") - F.col("shared_sessions")))
-    both = pairs.select(F.explode(F.array(F.struct(F.col("x").alias("artist"), F.col("y").alias("partner")), F.struct(F.col("y").alias("artist"), F.col("x").alias("partner")))).alias("p"),
-                        "shared_sessions", "similarity").select("p.*", "shared_sessions", "similarity")
-    best = Window.partitionBy("artist").orderBy(F.desc("similarity"), F.desc("shared_sessions"), "partner")
-    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("artist", "rank", "partner", "shared_sessions", "similarity")
+    # A number decides how many sessions its artist has, so these come along and needn't be looked up for each pair.
+    pairs = pairs.where("i < j OR x.id < y.id").groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.count(F.lit(1)).alias("shared_sessions"))
+    similarity = F.col("shared_sessions") / (F.col("x.sessions") + F.col("y.sessions") - F.col("shared_sessions"))
+    both = F.explode(F.array(F.struct(F.col("x.id").alias("id"), F.col("y.id").alias("other")), F.struct(F.col("y.id").alias("id"), F.col("x.id").alias("other"))))
+    both = pairs.select(both.alias("p"), "shared_sessions", similarity.alias("similarity")).select("p.*", "shared_sessions", "similarity")
+    best = Window.partitionBy("id").orderBy(F.desc("similarity"), F.desc("shared_sessions"), "other")
+    ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = ranked.join(names.select("id", "artist"), "id").join(names.select(F.col("id").alias("other"), F.col("artist").alias("partner")), "other")
+    return ranked.select("artist", "rank", "partner", "shared_sessions", "similarity")
 
 
 def song_match_suggestions(log: DataFrame, songs: DataFrame) -> DataFrame:

@@ -38,3 +38,10 @@ def test_scans_are_pruned_and_filtered(spark, sf0001):
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)" in plan
     plan = _plan(arrivals_jobs.dim_airports(spark, sf0001))
     assert "EqualTo(iso_country,US)" in plan
+
+
+def test_artists_are_paired_by_number(spark, sf0001):
+    # Names are looked up for the best partners only, so the ranking has none to shuffle.
+    plan = music_queries.artists_heard_together(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    ranking = next(line for line in plan.splitlines() if "row_number()" in line)
+    assert "[id#" in ranking and "artist#" not in ranking
