@@ -45,3 +45,9 @@ def test_artists_are_paired_by_number(spark, sf0001):
     plan = music_queries.artists_heard_together(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     ranking = next(line for line in plan.splitlines() if "row_number()" in line)
     assert "[id#" in ranking and "artist#" not in ranking
+
+
+def test_only_fact_columns_are_numbered(spark, sf0001):
+    plan = music_queries.fact_songplays(spark, sf0001)._jdf.queryExecution().analyzed().toString()
+    stored = next(line for line in plan.splitlines() if "LogicalRDD" in line)
+    assert "location#" in stored and not any(f"{c}#" in stored for c in ("song", "artist", "firstName", "auth"))
