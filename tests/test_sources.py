@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.sinks import Keyed, TableStore, read_csv_export, write_csv, write_partitioned
+from starforge.sinks import Keyed, TableStore, read_csv_export, write_csv, write_partitioned, write_single_csv
 from starforge.sources import (
     convert_to_parquet, scan_csv, scan_csv_headerless, scan_json, scan_json_nested, scan_json_recursive,
     stage_json_paths,
@@ -84,6 +84,22 @@ def test_write_csv_parts_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_tasks_share_an_exported_file(spark, scratch):
+    # Made-up texts with quotes, commas, a carriage return and nothing at all.
+    texts = F.array(*[F.lit(t) for t in ['say "hi", twice', " padded ", "", "carriage\rreturn", '"', None]])
+    rows = spark.range(0, 30000, 1, 4).select("id", F.element_at(texts, (F.col("id") % 6 + 1).cast("int")).alias("text"))
+    write_single_csv(rows, f"{scratch}/export", order=["id"])
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        back = read_csv_export(spark, f"{scratch}/export", rows.schema)
+        assert back.rdd.getNumPartitions() > 3
+        assert list(map(tuple, back.collect())) == list(map(tuple, rows.orderBy("id").collect()))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_write_partitioned_keeps_text_partitions(spark, scratch):
     df = spark.createDataFrame([("2023", "04", 1), ("2023", "11", 2)], "y string, m string, v int")
     write_partitioned(df, f"{scratch}/p", ["y", "m"])
