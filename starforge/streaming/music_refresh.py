@@ -37,20 +37,21 @@ def merge_plays(existing: DataFrame | None, fresh: DataFrame, offset: int) -> Da
     """Merge plays by event identity; the smallest source file wins and stored ids are kept.
 
     ``existing`` holds the stored rows of the partitions ``fresh`` touches;
-    new events are numbered above ``offset``.
+    new events are numbered above ``offset``.  ``fresh`` has one row for each
+    event, so on days without stored rows there is nothing to merge it with.
     """
     key = ["start_time", "session_id", "item_in_session", DATE_COLUMN]
     values = [c for c in fresh.columns if c not in key and c != "source_file"]
     rows = fresh.withColumn("songplay_id", F.lit(None).cast("bigint"))
-    if existing is not None:
-        rows = existing.select(*rows.columns).unionByName(rows)
-    merged = rows.groupBy(*key).agg(F.min(F.struct("source_file", *values)).alias("r"),
-                                    F.max("songplay_id").alias("songplay_id"))
+    stored_days = [] if existing is None else [r[0] for r in existing.select(DATE_COLUMN).distinct().collect()]
+    if stored_days:
+        met = F.col(DATE_COLUMN).isin(stored_days)
+        both = existing.select(*rows.columns).unionByName(rows.where(met))
+        merged = both.groupBy(*key).agg(F.min(F.struct("source_file", *values)).alias("r"), F.max("songplay_id").alias("songplay_id"))
+        rows = merged.select(*key, "r.*", "songplay_id").unionByName(rows.where(~met))
     fresh_id = F.monotonically_increasing_id() + F.lit(offset + 1)
-    return merged.select(F.coalesce(F.col("songplay_id"), fresh_id).alias("songplay_id"),
-                         *[c for c in key if c != DATE_COLUMN],
-                         *[F.col(f"r.{c}").alias(c) for c in values], F.col("r.source_file").alias("source_file"),
-                         DATE_COLUMN)
+    return rows.select(F.coalesce(F.col("songplay_id"), fresh_id).alias("songplay_id"),
+                       *[c for c in key if c != DATE_COLUMN], *values, "source_file", DATE_COLUMN)
 
 
 def merge_users(existing: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge import schemas
 from starforge.sinks import TableStore
 from starforge.streaming.listening_days import dashboard, refresh_dashboard
-from starforge.streaming.music_refresh import final_plays, run_refresh
+from starforge.streaming.music_refresh import final_plays, merge_plays, run_refresh
 from starforge.streaming.play_counts import final_counts, run_play_counts
 from starforge.streaming.song_backfill import resolved_plays, run_backfill, store_plays
 
@@ -82,3 +82,16 @@ def test_the_first_delivery_of_a_song_counts(spark, scratch):
     # The play at 5 ms also matches a delivery that sorts first but came later.
     assert {(r.session_id, r.item_in_session): (r.song_id, r.delivery) for r in resolved_plays(store).collect()} == {
         (1, 0): ("S9", "A"), (1, 1): (None, None), (2, 0): ("S5", "B"), (3, 0): (None, None), (4, 0): ("S3", "C")}
+
+
+def test_only_days_with_stored_plays_are_merged(spark):
+    # Made-up plays: (start, session, item, level, source file, day).
+    kinds = "start_time timestamp, session_id long, item_in_session long, level string, source_file string, play_date date"
+    first, second = dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 2, 8)
+    stored = merge_plays(None, spark.createDataFrame([(first, 1, 0, "free", "f2", first.date())], kinds), 0)
+    assert "Exchange" not in stored._jdf.queryExecution().toString()
+    fresh = [(first, 1, 0, "paid", "f1", first.date()), (first, 1, 1, "free", "f3", first.date()), (second, 2, 0, "free", "f3", second.date())]
+    merged = merge_plays(stored, spark.createDataFrame(fresh, kinds), 1 << 40).collect()
+    kept = stored.first()["songplay_id"]
+    assert sorted((r.session_id, r.item_in_session, r.level, r.source_file) for r in merged) == [(1, 0, "paid", "f1"), (1, 1, "free", "f3"), (2, 0, "free", "f3")]
+    assert len({r.songplay_id for r in merged}) == 3 and {r.songplay_id for r in merged if r.level == "paid"} == {kept}
