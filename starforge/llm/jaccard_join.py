@@ -38,6 +38,8 @@ SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 FIRST_ENTRIES = 8
 #: Members of a class that a round offers to texts of other classes as partners.
 OFFERED = 16
+#: Up to this many pairs of numbers are broadcast to a join; more are joined by a shuffle.
+BROADCAST_PAIRS = 1_000_000
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _hashes = SpanHasher()
@@ -219,15 +221,34 @@ def _index(docs: DataFrame, width: int, percent: int, tokens: np.ndarray, words:
     return shared.select(F.xxhash64("o0", "o1", "o2", "o3").alias("entry"), "node").distinct()
 
 
-def _paired_texts(pairs: DataFrame, docs: DataFrame, small: int = 2_000_000) -> DataFrame:
-    """``node, text`` of the texts in the pairs ``a, b``.
+def _packed(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store ``rows`` of a few numbers in as few partitions as they need; returns them and how many they are."""
+    rows = cut_lineage(rows)
+    count = rows.count()
+    return rows.coalesce(1 + count // 100_000), count
 
-    Up to ``small`` of their 8-byte names are broadcast to find them; more are
-    joined by a shuffle.
+
+def _stored(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """Store pairs of numbers, far fewer than the texts; returns them and how many they are.
+
+    Joined by broadcast, they spare the many tasks of shuffles that move next to nothing.
     """
-    nodes = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    listed = F.broadcast(nodes) if nodes.count() <= small else nodes
-    return docs.join(listed, "node", "left_semi").dropDuplicates(["node"])
+    pairs, count = _packed(pairs)
+    return _joined_whole(pairs, count), count
+
+
+def _joined_whole(pairs: DataFrame, count: int) -> DataFrame:
+    """The ``pairs``, marked to be broadcast if they are few."""
+    return F.broadcast(pairs) if count <= BROADCAST_PAIRS else pairs
+
+
+def _paired_texts(pairs: DataFrame, count: int, docs: DataFrame) -> DataFrame:
+    """``node, text`` of the texts in the pairs ``a, b``, whose names are broadcast to find them unless they are too many."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    if count > BROADCAST_PAIRS:
+        nodes = cut_lineage(nodes.distinct())
+        nodes = _joined_whole(nodes, nodes.count() // 2)
+    return docs.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _sided(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -240,7 +261,7 @@ def _kept(batch: pa.RecordBatch, keep: list[bool]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, count: int, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of texts whose shingle sets are similar enough.  Only texts that are in a pair move."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +276,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
                     keep.append(100 * both >= percent * (len(merged) - both))
             yield _kept(batch, keep)
 
-    return _sided(pairs, _paired_texts(pairs, docs), "text").mapInArrow(run, "a long, b long")
+    return _sided(pairs, _paired_texts(pairs, count, docs), "text").mapInArrow(run, "a long, b long")
 
 
 def outline(tokens: np.ndarray) -> bytes:
@@ -273,7 +294,7 @@ def outlines_allow(x: bytes, y: bytes, percent: int) -> bool:
     return differ * (100 + percent) <= sum(int.from_bytes(o[:8], "little") for o in (x, y)) * (100 - percent)
 
 
-def _likely(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _likely(pairs: DataFrame, count: int, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs that the outlines of their sets don't rule out, so that few whole texts need to move."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +306,7 @@ def _likely(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
         for batch in batches:
             yield _kept(batch, [outlines_allow(x.as_py(), y.as_py(), percent) for x, y in zip(batch.column("left"), batch.column("right"), strict=True)])
 
-    drawn = _paired_texts(pairs, docs).mapInArrow(draw, "node long, outline binary")
+    drawn = _paired_texts(pairs, count, docs).mapInArrow(draw, "node long, outline binary")
     return _sided(pairs, drawn, "outline").mapInArrow(run, "a long, b long")
 
 
@@ -307,11 +328,12 @@ def _placed(nodes: DataFrame, moved: DataFrame | None) -> DataFrame:
     return nodes.join(moved, "node", "left").withColumn("class", F.coalesce("class", "node"))
 
 
-def _untried(pairs: DataFrame, tried: list[DataFrame]) -> DataFrame:
+def _untried(pairs: DataFrame, tried: list[tuple[DataFrame, int]]) -> DataFrame:
     """The ``pairs`` of ``node`` and ``other`` that were not compared before, in either order."""
     if not tried:
         return pairs
-    known = reduce(DataFrame.union, tried).select(F.col("a").alias("_a"), F.col("b").alias("_b"))
+    known = reduce(DataFrame.union, [t for t, _ in tried]).select(F.col("a").alias("_a"), F.col("b").alias("_b"))
+    known = _joined_whole(known, sum(count for _, count in tried))
     return pairs.join(known, (F.least("node", "other") == F.col("_a")) & (F.greatest("node", "other") == F.col("_b")), "left_anti")
 
 
@@ -324,16 +346,17 @@ def _merge(links: DataFrame, moved: DataFrame | None) -> DataFrame:
     """
     ends = _placed(_placed(links.withColumnRenamed("a", "node"), moved).select(F.col("class").alias("x"), F.col("b").alias("node")), moved)
     joined = ends.select(F.greatest("x", "class").alias("n"), F.least("x", "class").alias("up")).where("n <> up")
-    steps = hung = cut_lineage(joined.groupBy("n").agg(F.min("up").alias("up")))
+    hung, _ = _stored(joined.groupBy("n").agg(F.min("up").alias("up")))
+    steps = hung
     for _ in range(2):
         further = steps.select(F.col("n").alias("up"), F.col("up").alias("next"))
         steps = steps.join(further, "up", "left").select("n", F.coalesce("next", "up").alias("up"))
     steps = steps.join(hung.select(F.col("n").alias("up")), "up", "left_anti")
     if moved is None:
-        return cut_lineage(steps.select(F.col("n").alias("node"), F.col("up").alias("class")))
-    steps = cut_lineage(steps)
+        return _stored(steps.select(F.col("n").alias("node"), F.col("up").alias("class")))[0]
+    steps, _ = _stored(steps)
     carried = moved.join(steps.withColumnRenamed("n", "class"), "class", "left").select("node", F.coalesce("up", "class").alias("class"))
-    return cut_lineage(carried.union(steps.select("n", "up")))
+    return _stored(carried.union(steps.select("n", "up")))[0]
 
 
 def _between(pairs: DataFrame, moved: DataFrame | None) -> DataFrame:
@@ -356,8 +379,8 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     docs = docs.select(text_key(F.col("text")).alias("node"), "text")
     sizes, tokens, words = _measure(docs, width)
-    index = cut_lineage(_index(docs, width, percent, tokens, words))
-    measured = cut_lineage(sizes.join(index.select("node"), "node", "left_semi"))
+    index, _ = _packed(_index(docs, width, percent, tokens, words))
+    measured, _ = _packed(sizes.join(index.select("node"), "node", "left_semi"))
 
     tried, links, total, moved = [], [], 0, None
     while True:
@@ -366,15 +389,16 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
         here = F.struct("class", F.xxhash64("node", F.pmod("entry", F.lit(OFFERED))).alias("turn"), "node")
         ends = placed.groupBy("entry").agg(F.min(here).alias("lo"), F.max(here).alias("hi")).where("lo.class <> hi.class")
         far = F.when(F.col("class") == F.col("lo.class"), F.col("hi.node")).otherwise(F.col("lo.node"))
-        offers = _untried(placed.join(ends, "entry").select("node", far.alias("other")).distinct(), tried).join(measured, "node").alias("x")
+        offers = _untried(placed.join(ends, "entry").select("node", far.alias("other")).repartition("node").distinct(), tried)
+        offers = offers.join(measured, "node").alias("x")
         offers = offers.join(measured.alias("y"), F.col("x.other") == F.col("y.node")).where(_may_link(percent))
         nearest = offers.groupBy("x.node").agg(F.min(F.struct(_differing(), "x.other")).alias("best"))
-        tried.append(cut_lineage(nearest.select(F.least("node", "best.other").alias("a"), F.greatest("node", "best.other").alias("b")).distinct()))
-        links.append(cut_lineage(_confirm(tried[-1], docs, width, percent)))
-        added = links[-1].count()
+        tried.append(_stored(nearest.select(F.least("node", "best.other").alias("a"), F.greatest("node", "best.other").alias("b")).distinct()))
+        found, added = _stored(_confirm(*tried[-1], docs, width, percent))
+        links.append(found)
         total += added
         if added:
-            moved = _merge(links[-1], moved)
+            moved = _merge(found, moved)
         if 5 * added <= total:
             break
 
@@ -391,25 +415,29 @@ def similar_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     rest = owned.where("outside").alias("x").join(owned.alias("y"), (F.col("x.entry") == F.col("y.entry")) & apart & _may_link(percent)
                                                   & F.coalesce(once == F.col("x.entry"), F.lit(True)))
     rest = rest.select(F.least("x.node", "y.node").alias("node"), F.greatest("x.node", "y.node").alias("other")).distinct()
-    rest = _likely(cut_lineage(_untried(rest, tried).toDF("a", "b")), docs, width, percent)
+    rest = _likely(*_stored(_untried(rest, tried).toDF("a", "b")), docs, width, percent)
     # One link joins two classes.  Only where the first pair between them doesn't link are the others compared.
-    rest = cut_lineage(_between(rest, moved))
-    firsts = cut_lineage(rest.groupBy("one", "two").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"))
-    links.append(cut_lineage(_confirm(firsts, docs, width, percent)))
-    if not links[-1].isEmpty():
-        moved = _merge(links[-1], moved)
-    others = _between(rest.select("a", "b").join(firsts, ["a", "b"], "left_anti"), moved).select("a", "b")
-    links.append(cut_lineage(_confirm(cut_lineage(others), docs, width, percent)))
-    found = reduce(DataFrame.union, links)
-    if not found.isEmpty():
+    rest, _ = _stored(_between(rest, moved))
+    firsts, count = _stored(rest.groupBy("one", "two").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"))
+    found, added = _stored(_confirm(firsts, count, docs, width, percent))
+    links.append(found)
+    if added:
         moved = _merge(found, moved)
-    # Classes without a link to another are components.  Only longer chains than a merge follows are left to link.
-    apart = cut_lineage(_between(found, moved))
-    if apart.isEmpty():
-        return _placed(sizes.select("node", "size"), moved).select("node", "size", F.col("class").alias("component"))
+    others = _between(rest.select("a", "b").join(firsts, ["a", "b"], "left_anti"), moved).select("a", "b")
+    links.append(_stored(_confirm(*_stored(others), docs, width, percent))[0])
+    # Classes without a link to another are components.
+    apart, left = _stored(_between(reduce(DataFrame.union, links), moved))
+    before = 2 * left
+    while left and 2 * left <= before:
+        moved = _merge(apart.select("a", "b"), moved)
+        before = left
+        apart, left = _stored(_between(apart.select("a", "b"), moved))
+    named = _placed(sizes.select("node", "size"), moved)
+    if not left:
+        return named.select("node", "size", F.col("class").alias("component"))
+    # Only chains much longer than a merge follows are left to link.
     classes = link_components(apart, "one", "two")
-    return _placed(sizes.select("node", "size"), moved).join(classes.withColumnRenamed("node", "class"), "class", "left").select(
-        "node", "size", F.coalesce("component", "class").alias("component"))
+    return named.join(classes.withColumnRenamed("node", "class"), "class", "left").select("node", "size", F.coalesce("component", "class").alias("component"))
 
 
 def label_similar(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:

@@ -13,7 +13,7 @@ from starforge.llm.chat_format import maximal_conversations, render_chat
 from starforge.llm.decontamination import MASKS, drop_contaminated, find_passages
 from starforge.llm.embedding_dedup import label_near_vectors
 from starforge.llm.html_wrappers import extract_text
-from starforge.llm.jaccard_join import drop_near_duplicates, label_similar
+from starforge.llm.jaccard_join import _stored, drop_near_duplicates, label_similar
 from starforge.llm.packing import pack_pieces, token_pieces, training_sequences
 from starforge.llm.quality import corpus_quality_model, score_quality
 from starforge.llm.shards import shuffle_into_shards
@@ -162,6 +162,12 @@ def test_a_partition_may_hold_fewer_words_than_a_shingle(spark, text):
     assert [r.text for r in drop_near_duplicates(docs, width=5).collect()] == [text]
 
 
+def test_few_pairs_found_by_many_tasks_are_stored_together(spark):
+    pairs, count = _stored(spark.range(50).selectExpr("id AS a", "id + 1 AS b").repartition(20))
+    assert (count, pairs.rdd.getNumPartitions()) == (50, 1)
+    assert sorted(map(tuple, pairs.collect())) == [(i, i + 1) for i in range(50)]
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 64))
